@@ -49,10 +49,8 @@ def unknown_card_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
     A left anti join: it keeps no cardholder columns, so the hot fleet card causes no
     output blow-up, and AQE can split a skewed partition of the history side.
     """
-    holders = inputs.cardholders(spark, tables_dir).select("cc_num")
-    return inputs.history(spark, tables_dir).join(holders, "cc_num", "left_anti").select(
-        *[f.name for f in inputs.history(spark, tables_dir).schema.fields]
-    )
+    holders = inputs.cardholders(spark, tables_dir).select("cc_num").distinct()
+    return inputs.history(spark, tables_dir).join(holders, "cc_num", "left_anti")
 
 
 UNKNOWN_CARD_TRANSACTIONS_SQL = """
