@@ -65,3 +65,28 @@ def assert_same_rows(spark_df, sql: str, tables_dir: str, digits: int = 6) -> in
         missing = list((b - a).items())[:5]
         raise AssertionError(f"rows differ: spark-only {extra} duckdb-only {missing} (sizes {len(got)} vs {len(want)})")
     return len(got)
+
+
+def _close(a, b, rel: float) -> bool:
+    a = _norm(None if a is None or (isinstance(a, float) and math.isnan(a)) else a, 12)
+    b = _norm(None if b is None or (isinstance(b, float) and math.isnan(b)) else b, 12)
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def assert_close_by_key(spark_df, sql: str, tables_dir: str, key, rel: float = 1e-7) -> int:
+    """Rows matched on ``key`` (unique) and compared with a relative float tolerance."""
+    got = pd.DataFrame.from_records([tuple(r) for r in spark_df.collect()], columns=spark_df.columns)
+    want = duckdb_rows(sql, tables_dir)
+    assert list(got.columns) == list(want.columns)
+    key = [key] if isinstance(key, str) else list(key)
+    g = {tuple(r[k] for k in key): r for r in got.to_dict("records")}
+    w = {tuple(r[k] for k in key): r for r in want.to_dict("records")}
+    assert len(g) == len(got) and len(w) == len(want) and set(g) == set(w)
+    for k, row in w.items():
+        for c in want.columns:
+            assert _close(g[k][c], row[c], rel), (k, c, g[k][c], row[c])
+    return len(got)
