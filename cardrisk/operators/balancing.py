@@ -15,6 +15,8 @@ Fraud is rare, so the classifier needs help to learn it. Three strategies are of
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import DenseVector, VectorUDT
 from pyspark.ml.stat import Summarizer
@@ -22,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardrisk.operators.encoding import CATEGORICAL, NUMERIC, index_col
+
 # Share of the smaller class below which the classes count as imbalanced.
 IMBALANCE_THRESHOLD = 0.30
 KMEANS_MAX_ITER = 30
@@ -122,11 +126,6 @@ def nearest_rows(
     batch. The nearest row per centre is a map-side-combined ``min_by``; ``row_id``
     must identify rows uniquely.
     """
-    import numpy as np
-    import pandas as pd
-
-    from cardrisk.operators.encoding import CATEGORICAL, NUMERIC, index_col
-
     rows = encoded.where(F.col("is_fraud") == label)
     if model is None:
         mean = rows.select(Summarizer.mean(F.col("features")).alias("m")).first()["m"]

@@ -93,9 +93,13 @@ SELECT feature, value, n, idx FROM vocab
 
 
 def one_hot_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Non-zero (slot, value) entries of every training row's feature vector."""
-    train = train_rows(spark, tables_dir)
-    return encoding.slot_entries(train, encoding.vocabulary(train))
+    """Non-zero (slot, value) entries of every training row's feature vector.
+
+    The training rows and their vocabulary are each used several times (counts, block
+    offsets, the rank join), so both are materialised once in the checkpoint folder.
+    """
+    train = cut_lineage(train_rows(spark, tables_dir))
+    return encoding.slot_entries(train, cut_lineage(encoding.vocabulary(train)))
 
 
 ONE_HOT_SLOTS_SQL = f"""
