@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions import timestamps
+from cardrisk.functions.geo import merchant_distance
 from cardrisk.functions.text import clean_merchant
+from cardrisk.operators.asof import latest_version_as_of
 from cardrisk.operators import features as feats
 from cardrisk.plans import inputs
-from cardrisk.plans.sql import CLASSIFIED_FEED, FEED_TIME, SCORING_FEATURES, TRAINING_FEATURES, UNIQUE_TXNS
+from cardrisk.plans.sql import CLASSIFIED_FEED, FEED_TIME, SCORING_FEATURES, TRAINING_FEATURES, UNIQUE_TXNS, haversine
 from cardrisk.sources import feed_lines
 
 
@@ -219,3 +221,43 @@ names AS (
   FROM raw GROUP BY raw)
 SELECT raw, cleaned, in_history, in_feed, count(*) OVER (PARTITION BY cleaned) AS collisions FROM names
 """
+
+
+def point_in_time_cardholder_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction with the cardholder record that was current when it happened
+    (latest ``updated_at`` at or before the transaction time, read as UTC), and the
+    distance from that record's home."""
+    txns = inputs.unique_history(spark, tables_dir).withColumn("t", timestamps.transaction_timestamp())
+    events = txns.where(F.col("t").isNotNull()).select(
+        "trans_num",
+        "cc_num",
+        "merch_lat",
+        "merch_long",
+        (timestamps.epoch_seconds_ntz(F.col("t")) * F.lit(1_000_000)).alias("t_us"),
+    )
+    versions = (
+        inputs.cardholders(spark, tables_dir)
+        .dropDuplicates(["cc_num", "updated_at"])
+        .select("cc_num", F.unix_micros("updated_at").alias("v_us"), "updated_at", "lat", "long")
+    )
+    joined = latest_version_as_of(events, versions, "cc_num", "t_us", "v_us", ["updated_at", "lat", "long"])
+    home_lat, home_long = F.col("_version.lat"), F.col("_version.long")
+    return joined.where(F.col("_version").isNotNull()).select(
+        "trans_num",
+        "cc_num",
+        F.col("_version.updated_at").alias("version_updated_at"),
+        home_lat.alias("home_lat"),
+        home_long.alias("home_long"),
+        merchant_distance(home_lat, home_long, F.col("merch_lat"), F.col("merch_long")).alias("distance"),
+    )
+
+
+POINT_IN_TIME_CARDHOLDER_JOIN_SQL = f"""
+WITH {UNIQUE_TXNS},
+e AS (SELECT trans_num, cc_num, merch_lat, merch_long, epoch_us(transaction_time) AS t_us
+      FROM utx WHERE transaction_time IS NOT NULL),
+v AS (SELECT DISTINCT ON (cc_num, updated_at) cc_num, updated_at, lat, long, epoch_us(updated_at) AS v_us FROM cardholders)
+SELECT e.trans_num, e.cc_num, v.updated_at AS version_updated_at, v.lat AS home_lat, v.long AS home_long,
+       round({haversine('v.lat', 'v.long', 'e.merch_lat', 'e.merch_long')}, 2) AS distance
+FROM e ASOF JOIN v ON e.cc_num = v.cc_num AND e.t_us >= v.v_us
+"""

@@ -15,6 +15,7 @@ CASES = [
     (plan.late_arriving_feed_lines, plan.LATE_ARRIVING_FEED_LINES_SQL),
     (plan.dedupe_feed_lines, plan.DEDUPE_FEED_LINES_SQL),
     (plan.clean_merchant_names, plan.CLEAN_MERCHANT_NAMES_SQL),
+    (plan.point_in_time_cardholder_join, plan.POINT_IN_TIME_CARDHOLDER_JOIN_SQL),
 ]
 
 
@@ -22,3 +23,17 @@ CASES = [
 def test_matches_reference_sql(spark, medium, odd, job, sql):
     for folder in (medium, odd):
         assert_same_rows(job(spark, folder), sql, folder)
+
+
+def test_as_of_join_small_chunks_match(spark, odd):
+    """Tiny chunks force most versions to be carried across chunk boundaries."""
+    from cardrisk.operators.asof import latest_version_as_of
+
+    ev = spark.createDataFrame(
+        [(1, "a", 5), (1, "b", 10), (1, "c", 25), (1, "d", 3), (2, "e", 7), (3, "f", 100)],
+        "k int, id string, t long",
+    )
+    vs = spark.createDataFrame([(1, 4, "x"), (1, 10, "y"), (2, 8, "z"), (3, 1, "w")], "k int, v long, p string")
+    got = latest_version_as_of(ev, vs, "k", "t", "v", ["p"], chunk_micros=3)
+    res = {r.id: (r._version.p if r._version else None) for r in got.collect()}
+    assert res == {"a": "x", "b": "y", "c": "y", "d": None, "e": None, "f": "w"}
