@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardrisk.operators.encoding import CATEGORICAL, NUMERIC, index_col
+from cardrisk.session import ship_package
 
 # Share of the smaller class below which the classes count as imbalanced.
 IMBALANCE_THRESHOLD = 0.30
@@ -126,6 +127,7 @@ def nearest_rows(
     batch. The nearest row per centre is a map-side-combined ``min_by``; ``row_id``
     must identify rows uniquely.
     """
+    ship_package(encoded.sparkSession)
     rows = encoded.where(F.col("is_fraud") == label)
     if model is None:
         mean = rows.select(Summarizer.mean(F.col("features")).alias("m")).first()["m"]

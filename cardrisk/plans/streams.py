@@ -1,7 +1,8 @@
-"""Stream jobs over the feed table: each runs a Structured Streaming query over the
-feed file to completion (``availableNow``) with its own checkpoint, then returns the
-table the query maintains. In production the same start functions run continuously
-over a landing folder of feed files."""
+"""Stream jobs over the feed table: each runs Structured Streaming queries over the
+feed file to completion (``availableNow``) with their own checkpoints, then returns the
+table they maintain. The running aggregates read the first-arrival table written by the
+dedupe query. In production the same start functions run continuously over a landing
+folder of feed files."""
 
 from __future__ import annotations
 
@@ -12,7 +13,7 @@ from cardrisk.plans import inputs
 from cardrisk.plans.modeling import saved_model
 from cardrisk.plans.scoring import score_batch
 from cardrisk.session import fresh_dir
-from cardrisk.sources.schemas import PARSED_FEED_LINES, VERDICT_REPORT_COLUMNS
+from cardrisk.sources.schemas import VERDICT_REPORT_COLUMNS
 from cardrisk.streaming import feed_stream as fs
 
 FEED_FILE = "txn_feed.parquet"
@@ -28,16 +29,21 @@ def _finish(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def stream_dedupe_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each transaction once, from its first arrival, as maintained by the stream."""
+def _first_arrivals(spark: SparkSession, tables_dir: str) -> str:
     out = fresh_dir(spark, "stream-dedupe")
     _finish(fs.start_dedupe(feed_as_stream(spark, tables_dir), f"{out}/table", f"{out}/checkpoint"))
-    return spark.read.schema(PARSED_FEED_LINES).parquet(f"{out}/table")
+    return f"{out}/table"
+
+
+def stream_dedupe_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction once, from its first arrival, as maintained by the stream."""
+    return fs.first_arrival_table(spark, _first_arrivals(spark, tables_dir))
 
 
 def _changelog(spark, tables_dir, name, updates_of) -> str:
+    silver = _first_arrivals(spark, tables_dir)
     out = fresh_dir(spark, name)
-    updates = updates_of(fs.deduped_lines(feed_as_stream(spark, tables_dir)))
+    updates = updates_of(fs.read_first_arrivals(spark, silver))
     _finish(fs.start_changelog(updates, f"{out}/table", f"{out}/checkpoint"))
     return f"{out}/table"
 

@@ -4,11 +4,14 @@ The feed is any stream of rows (feed_seq, received_at, value), here files landin
 folder. The jobs are:
 
 * first-arrival dedupe: each transaction id is passed on once, from its copy with the
-  smallest ``feed_seq``; later copies, in any later micro-batch, are dropped. The seen
-  ids live in the query's checkpointed state, not in a table that is re-read.
-* running aggregates (hourly volume, per-card totals, velocity alerts): a streaming
-  aggregation in update mode whose changed rows are appended to a changelog table, one
-  folder per micro-batch; the current table is the latest version of every key.
+  smallest ``feed_seq``; later copies, in any later micro-batch, are dropped. The first
+  line of every id lives in the query's checkpointed state store, not in a table that
+  is re-read, and the result is appended to a first-arrival table.
+* running aggregates (hourly volume, per-card totals, velocity alerts) read the
+  first-arrival table as a stream, drop its repeated emissions with the native dedupe
+  state, and run a streaming aggregation in update mode whose changed rows are appended
+  to a changelog table, one folder per micro-batch; the current table is the latest
+  version of every key.
 * scoring: every micro-batch is scored by the batch scorer and written to verdict and
   reject tables, one folder per micro-batch.
 
@@ -18,17 +21,15 @@ or restart replaces its own output instead of adding to it: no row is lost or re
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardrisk.functions.timestamps import feed_transaction_time
 from cardrisk.sources import feed_lines
-from cardrisk.sources.schemas import PARSED_FEED_LINES, TXN_FEED, ddl
+from cardrisk.sources.schemas import PARSED_FEED_LINES, TXN_FEED
 
 BATCH_COLUMN = "batch"
 
@@ -41,44 +42,51 @@ def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet
     return reader.parquet(folder)
 
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the smallest-``feed_seq`` row of a transaction id the first time it is seen."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    state.update((True,))
-    yield rows.loc[[rows["feed_seq"].idxmin()]]
+def first_arrival_updates(lines: DataFrame) -> DataFrame:
+    """Per transaction id, its line with the smallest ``feed_seq`` so far.
 
-
-def first_arrivals(lines: DataFrame) -> DataFrame:
-    """Parsed lines with a transaction id, each id once, from its first arrival."""
+    A native streaming aggregation: the first line of every id is kept in the
+    checkpointed state store. In update mode a micro-batch emits the ids it touched;
+    an id touched again by a later copy is emitted again with the same first line, so
+    a later copy is never passed on.
+    """
+    cols = PARSED_FEED_LINES.fieldNames()
+    first = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("feed_seq"))
     return (
         lines.where(F.col("trans_num").isNotNull())
         .groupBy("trans_num")
-        .applyInPandasWithState(
-            _first_arrival, ddl(PARSED_FEED_LINES), "seen boolean", "append", GroupStateTimeout.NoTimeout
-        )
+        .agg(first.alias("r"))
+        .select(*[F.col(f"r.{c}").alias(c) for c in cols])
     )
 
 
-def deduped_lines(feed: DataFrame) -> DataFrame:
-    """Parse a feed stream and keep each transaction's first arrival."""
-    return first_arrivals(feed_lines.parse_transaction_lines(feed))
+def first_arrival_table(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """Read the first-arrival table: one row per id (repeated emissions collapse)."""
+    cols = PARSED_FEED_LINES.fieldNames()
+    rows = spark.read.schema(PARSED_FEED_LINES).parquet(silver_dir)
+    first = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("feed_seq"))
+    return rows.groupBy("trans_num").agg(first.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+def read_first_arrivals(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """The first-arrival table as a stream, each id once (native dedupe state)."""
+    stream = spark.readStream.schema(PARSED_FEED_LINES).parquet(silver_dir)
+    return stream.dropDuplicates(["trans_num"])
 
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def start_dedupe(feed: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append first arrivals to a Parquet table (exactly once via the sink's log)."""
-    writer = (
-        deduped_lines(feed)
-        .writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+def start_dedupe(feed: DataFrame, silver_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each micro-batch's first arrivals to the first-arrival table. A replayed
+    batch appends identical rows, which reading the table collapses."""
+
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("append").parquet(silver_dir)
+
+    updates = first_arrival_updates(feed_lines.parse_transaction_lines(feed))
+    writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 

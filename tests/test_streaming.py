@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.plans import features, inputs, scoring
 from cardrisk.plans.modeling import saved_model
-from cardrisk.sources.schemas import PARSED_FEED_LINES, VERDICT_REPORT_COLUMNS
+from cardrisk.sources.schemas import VERDICT_REPORT_COLUMNS
 from cardrisk.streaming import feed_stream as fs
 from tests.compare import row_multiset
 
@@ -43,7 +43,7 @@ def test_dedupe_stream_survives_restart(spark, medium, run_dir):
     fs.start_dedupe(fs.read_feed_stream(spark, landing, files_per_trigger=1), out, ck).awaitTermination()
     _land(spark, medium, landing, 5, [2, 3, 4])
     fs.start_dedupe(fs.read_feed_stream(spark, landing, files_per_trigger=1), out, ck).awaitTermination()
-    got = spark.read.schema(PARSED_FEED_LINES).parquet(out)
+    got = fs.first_arrival_table(spark, out)
     lines = inputs.parsed_lines(spark, medium).where("trans_num IS NOT NULL")
     firsts = lines.groupBy("trans_num").agg(F.min("feed_seq").alias("feed_seq"))
     want = lines.join(firsts, ["trans_num", "feed_seq"]).select(*got.columns)
@@ -55,8 +55,10 @@ def test_hourly_stream_equals_batch(spark, medium, run_dir):
     landing = os.path.join(run_dir, "landing")
     os.makedirs(landing)
     _land(spark, medium, landing, 4, range(4))
+    silver, ck1 = os.path.join(run_dir, "silver"), os.path.join(run_dir, "ck1")
+    fs.start_dedupe(fs.read_feed_stream(spark, landing, files_per_trigger=1), silver, ck1).awaitTermination()
     out, ck = os.path.join(run_dir, "out"), os.path.join(run_dir, "ck")
-    updates = fs.hourly_updates(fs.deduped_lines(fs.read_feed_stream(spark, landing, files_per_trigger=1)))
+    updates = fs.hourly_updates(fs.read_first_arrivals(spark, silver))
     fs.start_changelog(updates, out, ck).awaitTermination()
     got = fs.hourly_volume(fs.current_table(spark, out, ["hour_start", "cc_num"], fs.HOURLY_PAIRS_SCHEMA))
     lines = inputs.parsed_lines(spark, medium).where("trans_num IS NOT NULL")
