@@ -52,7 +52,8 @@ def unknown_card_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
     output blow-up, and AQE can split a skewed partition of the history side.
     """
     holders = inputs.cardholders(spark, tables_dir).select("cc_num").distinct()
-    return inputs.history(spark, tables_dir).join(holders, "cc_num", "left_anti")
+    history = inputs.history(spark, tables_dir)
+    return history.join(holders, "cc_num", "left_anti").select(*history.columns)
 
 
 UNKNOWN_CARD_TRANSACTIONS_SQL = """
