@@ -21,6 +21,11 @@ FOREST_TREES = 20
 FOREST_DEPTH = 5
 FOREST_BINS = 700
 FOREST_SEED = 42
+# Features offered to each split. The vector holds thousands of sparse one-hot slots and
+# three numeric features; MLlib's default (square root of the width) offers each numeric
+# feature to only about 1 split in 50, so the trees memorise card and merchant slots.
+# A third of the features keeps amount, distance and age in play at most splits.
+FOREST_FEATURE_SUBSET = "onethird"
 # Logistic regression: at most 100 iterations, no regularisation, standardised inputs.
 LR_MAX_ITER = 100
 # A row is flagged as fraud when its fraud probability reaches this value.
@@ -35,6 +40,7 @@ def forest(weight_col: str | None = None) -> RandomForestClassifier:
         maxDepth=FOREST_DEPTH,
         maxBins=FOREST_BINS,
         seed=FOREST_SEED,
+        featureSubsetStrategy=FOREST_FEATURE_SUBSET,
         featuresCol="features",
         labelCol="label",
     )

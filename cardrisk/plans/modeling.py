@@ -27,7 +27,7 @@ from cardrisk.session import cut_lineage, fresh_dir, job_dir
 from cardrisk.sources.models import ModelStore
 
 # Folder layout version of saved models; bump when the model's stages change.
-MODEL_LAYOUT = "v1"
+MODEL_LAYOUT = "v2"
 
 
 # ----------------------------------------------------------------------------- rows
