@@ -331,7 +331,7 @@ def model_reload_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _, _ = fit_and_evaluate(spark, tables_dir)
     path = fresh_dir(spark, "reload-check")
     model.write().save(path)
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(spark.newSession()).load(path)
     holdout = test_rows(spark, tables_dir)
     first = training.scored(model, holdout)
     keep = holdout.columns
