@@ -92,7 +92,9 @@ def kmeans_centres(encoded: DataFrame, label: int, k: int, max_clusters: int = M
     if k <= 1:
         mean = rows.select(Summarizer.mean(F.col("features")).alias("m")).first()["m"]
         return None, [mean], None
-    model = KMeans(k=k, maxIter=KMEANS_MAX_ITER, seed=KMEANS_SEED, featuresCol="features").fit(rows)
+    from cardrisk.operators.training import spread_for_fit
+
+    model = KMeans(k=k, maxIter=KMEANS_MAX_ITER, seed=KMEANS_SEED, featuresCol="features").fit(spread_for_fit(rows))
     return model, list(model.clusterCenters()), model.summary.cluster if model.hasSummary else None
 
 

@@ -67,6 +67,17 @@ def labelled_vectors(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("label", F.col("is_fraud").cast("double"))
 
 
+def spread_for_fit(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Give an iterative fit at least ``per_core`` partitions per core.
+
+    Small inputs come out of adaptive execution in very few partitions, which would
+    leave most cores idle for every pass of the fit. Large inputs already have more
+    partitions than that and are passed through untouched.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * per_core
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def fit_model(
     train: DataFrame,
     strategy: str = "weight",
@@ -93,7 +104,7 @@ def fit_model(
     else:
         raise ValueError(f"unknown balancing strategy {strategy!r}")
     estimator = forest(weight) if classifier == "forest" else logistic_regression(weight)
-    fitted = estimator.fit(labelled_vectors(data))
+    fitted = estimator.fit(spread_for_fit(labelled_vectors(data)))
     return PipelineModel(stages=[*enc.stages, fitted])
 
 
