@@ -1,6 +1,6 @@
 """Class balancing of the training rows.
 
-Fraud is rare, so the classifier needs help to learn it. Three strategies are offered:
+Fraud is rare, so the classifier needs help to learn it. Four strategies are offered:
 
 ``weight``    every training row, weighted so both classes carry equal total weight
               (the default: no row is dropped or invented);
@@ -83,7 +83,7 @@ def with_class_weight(train: DataFrame, weight_col: str = "weight") -> DataFrame
 
 def kmeans_centres(encoded: DataFrame, label: int, k: int, max_clusters: int = MAX_CLUSTERS):
     """Cluster the ``features`` of rows with ``is_fraud == label`` into at most ``k``
-    centres. Returns (model or None, list of centre vectors, cluster sizes DataFrame or None).
+    centres. Returns (model or None, list of centre vectors).
 
     k-means needs k >= 2; for k == 1 the single centre is the mean vector.
     """
@@ -91,11 +91,11 @@ def kmeans_centres(encoded: DataFrame, label: int, k: int, max_clusters: int = M
     k = min(k, max_clusters)
     if k <= 1:
         mean = rows.select(Summarizer.mean(F.col("features")).alias("m")).first()["m"]
-        return None, [mean], None
+        return None, [mean]
     from cardrisk.operators.training import spread_for_fit
 
     model = KMeans(k=k, maxIter=KMEANS_MAX_ITER, seed=KMEANS_SEED, featuresCol="features").fit(spread_for_fit(rows))
-    return model, list(model.clusterCenters()), model.summary.cluster if model.hasSummary else None
+    return model, list(model.clusterCenters())
 
 
 def centroid_rows(spark, centres, label: int) -> DataFrame:
@@ -112,7 +112,7 @@ def centroid_balanced(encoded: DataFrame, decision_row, max_clusters: int = MAX_
     """
     label = int(decision_row["label_to_reduce"])
     k = int(decision_row["num_clusters"])
-    _, centres, _ = kmeans_centres(encoded, label, k, max_clusters)
+    _, centres = kmeans_centres(encoded, label, k, max_clusters)
     kept = encoded.where(F.col("is_fraud") == 1 - label).select("is_fraud", "features")
     return kept.unionByName(centroid_rows(encoded.sparkSession, centres, label))
 

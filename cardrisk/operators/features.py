@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.geo import merchant_distance
-from cardrisk.functions.text import FRAUD, NOT_FRAUD, age_at, clean_merchant, verdict_label
+from cardrisk.functions.text import age_at, clean_merchant, verdict_label
 from cardrisk.functions.timestamps import feed_transaction_time, transaction_timestamp
 from cardrisk.operators.joins import salted_join
 from cardrisk.sources.schemas import SCORING_FEATURE_COLUMNS, TRAINING_FEATURE_COLUMNS, VERDICT_COLUMN, VERDICT_REPORT_COLUMNS
 
 __all__ = [
-    "FRAUD",
-    "NOT_FRAUD",
     "with_transaction_time",
     "join_cardholders",
     "training_features",

@@ -7,7 +7,7 @@ run them in DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions import timestamps
@@ -116,7 +116,7 @@ SELECT cardNum, trans_num, transaction_time, first, last, age, category, merchan
 STAND_IN_FRAUD_AMOUNT = 200.0
 
 
-def stand_in_prediction(amt) -> "F.Column":
+def stand_in_prediction(amt: Column) -> Column:
     return F.when(amt > STAND_IN_FRAUD_AMOUNT, F.lit(1.0)).when(amt.isNotNull(), F.lit(0.0))
 
 

@@ -225,7 +225,7 @@ def kmeans_majority_centroids(spark: SparkSession, tables_dir: str) -> DataFrame
     train, enc, encoded = _encoded_train(spark, tables_dir)
     decision = balancing.imbalance_decision(train).first()
     label, k = int(decision["label_to_reduce"]), max(int(decision["num_clusters"]), 1)
-    model, centres, _ = balancing.kmeans_centres(encoded, label, k)
+    model, centres = balancing.kmeans_centres(encoded, label, k)
     width = len(centres[0])
     table = spark.createDataFrame(
         [(i, float(c[width - 3]), float(c[width - 2]), float(c[width - 1]), int(np.count_nonzero(c))) for i, c in enumerate(centres)],
@@ -258,7 +258,7 @@ def nearest_row_balancing(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, enc, encoded = _encoded_train(spark, tables_dir)
     decision = balancing.imbalance_decision(train).first()
     label, k = int(decision["label_to_reduce"]), max(int(decision["num_clusters"]), 1)
-    model, _, _ = balancing.kmeans_centres(encoded, label, k)
+    model, _ = balancing.kmeans_centres(encoded, label, k)
     sizes = [len(labels) for _, labels in encoding.model_vocabulary(enc)]
     chosen = balancing.nearest_rows(encoded, model, label, sizes).withColumn("source", F.lit("nearest"))
     kept = train.where(F.col("is_fraud") == 1 - label).select("row_id", F.lit("kept").alias("source"))

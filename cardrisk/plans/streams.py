@@ -7,7 +7,6 @@ folder of feed files."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardrisk.plans import inputs
 from cardrisk.plans.modeling import saved_model

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cardrisk.operators import balancing, encoding
 from cardrisk.plans import modeling

@@ -1,6 +1,5 @@
 import math
 
-import duckdb
 import pytest
 
 from cardrisk.plans import quality, reports

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cardrisk.plans import features, inputs, scoring
+from cardrisk.plans import inputs, scoring
 from cardrisk.plans.modeling import saved_model
 from cardrisk.sources.schemas import VERDICT_REPORT_COLUMNS
 from cardrisk.streaming import feed_stream as fs

@@ -1,11 +1,9 @@
 import os
 import tempfile
-from collections import Counter
 
 from pyspark.sql import functions as F
 
 from cardrisk.plans import inputs, upkeep
-from cardrisk.sources import tables
 from tests.compare import assert_same_rows, row_multiset
 
 
