@@ -384,3 +384,31 @@ f AS (SELECT cc_num, count(*) AS frauds, sum(amt) AS fraud_amount,
       FROM utx WHERE is_fraud = 1 GROUP BY cc_num)
 SELECT f.*, cur.first, cur.last FROM f LEFT JOIN cur ON f.cc_num = cur.cc_num
 """
+
+
+def fraud_rate_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly fraud rate per category and its change from the category's previous
+    month with data, to watch drift. The window runs over one row per category and
+    month, so its size does not grow with the number of transactions."""
+    monthly = (
+        _timed_history(spark, tables_dir)
+        .where(F.col("transaction_time").isNotNull())
+        .withColumn("month", F.date_format("transaction_time", "yyyy-MM"))
+        .groupBy("category", "month")
+        .agg(agg.rows().alias("txns"), agg.labelled().alias("labelled"), agg.frauds().alias("frauds"))
+        .withColumn("fraud_rate", agg.fraud_rate())
+    )
+    previous = F.lag("fraud_rate").over(Window.partitionBy("category").orderBy("month"))
+    return monthly.withColumn("rate_change", F.col("fraud_rate") - previous).select(
+        "category", "month", "txns", "labelled", "frauds", "fraud_rate", "rate_change"
+    )
+
+
+FRAUD_RATE_BY_CATEGORY_MONTH_SQL = f"""
+WITH {UNIQUE_TXNS},
+m AS (SELECT category, strftime(transaction_time, '%Y-%m') AS month, {_RATE_COLUMNS}
+      FROM utx WHERE transaction_time IS NOT NULL GROUP BY 1, 2)
+SELECT category, month, txns, labelled, frauds, fraud_rate,
+       fraud_rate - lag(fraud_rate) OVER (PARTITION BY category ORDER BY month) AS rate_change
+FROM m
+"""

@@ -18,6 +18,7 @@ CASES = [
     (reports.night_spend_share, reports.NIGHT_SPEND_SHARE_SQL),
     (reports.heavy_hitter_cards, reports.HEAVY_HITTER_CARDS_SQL),
     (reports.cardholder_fraud_history, reports.CARDHOLDER_FRAUD_HISTORY_SQL),
+    (reports.fraud_rate_by_category_month, reports.FRAUD_RATE_BY_CATEGORY_MONTH_SQL),
     (quality.duplicate_transaction_report, quality.DUPLICATE_TRANSACTION_REPORT_SQL),
     (quality.category_variants, quality.CATEGORY_VARIANTS_SQL),
     (quality.cardholder_key_conflicts, quality.CARDHOLDER_KEY_CONFLICTS_SQL),

@@ -91,3 +91,37 @@ def test_scoring_stream_equals_batch(spark, medium, run_dir):
     assert _rows(streamed) == _rows(batch)
     rejects = spark.read.parquet(os.path.join(out, "rejects")).select("feed_seq", "value", "reason")
     assert _rows(rejects) == _rows(spark.read.parquet(batch_dir + "/r"))
+
+
+def _first_arrival_lines(spark, folder):
+    lines = inputs.parsed_lines(spark, folder).where("trans_num IS NOT NULL")
+    firsts = lines.groupBy("trans_num").agg(F.min("feed_seq").alias("feed_seq"))
+    return lines.join(firsts, ["trans_num", "feed_seq"]).withColumn("t", fs.event_time())
+
+
+def test_card_totals_stream_equals_batch(spark, odd):
+    from cardrisk.plans import streams
+
+    got = streams.stream_card_spend_totals(spark, odd)
+    want = _first_arrival_lines(spark, odd).groupBy("cc_num").agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.sum("amt").alias("amount"),
+        F.max("t").alias("last_event_time"),
+        F.max("received_at").alias("last_received_at"),
+    )
+    assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_velocity_alerts_stream_equals_batch(spark, odd):
+    from cardrisk.plans import streams
+
+    got = streams.stream_card_velocity_alerts(spark, odd)
+    start = F.timestamp_seconds(F.floor(F.unix_timestamp("t") / 600) * 600).cast("timestamp_ntz")
+    want = (
+        _first_arrival_lines(spark, odd)
+        .where("t IS NOT NULL")
+        .groupBy("cc_num", start.alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("txns"), F.sum("amt").alias("amount"))
+        .where("txns >= 3")
+    )
+    assert _rows(got) == _rows(want.select(*got.columns))
