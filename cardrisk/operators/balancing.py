@@ -4,7 +4,7 @@ Fraud is rare, so the classifier needs help to learn it. Four strategies are off
 
 ``weight``    every training row, weighted so both classes carry equal total weight
               (the default: no row is dropped or invented);
-``centroid``  the original job's method: every fraud row is kept and the genuine rows
+``centroid``  every fraud row is kept and the genuine rows
               are replaced by the centres of a k-means clustering of them, with k the
               number of fraud rows;
 ``nearest``   like ``centroid``, but each centre is replaced by the real genuine row

@@ -243,7 +243,7 @@ def kmeans_majority_centroids(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def centroid_balanced_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Class sizes of the original job's balanced set: every fraud vector kept, the
+    """Class sizes of the centroid-balanced set: every fraud vector kept, the
     genuine vectors replaced by their cluster centres."""
     train, enc, encoded = _encoded_train(spark, tables_dir)
     decision = balancing.imbalance_decision(train).first()

@@ -1,6 +1,6 @@
-"""Shared building blocks of the DuckDB reference SQL that tests compare the jobs with.
+"""Shared building blocks of the DuckDB expected-result SQL that tests compare jobs with.
 
-Each reference statement reads the raw tables ``card_txns``, ``cardholders`` and
+Each statement reads the raw tables ``card_txns``, ``cardholders`` and
 ``txn_feed`` and states independently, in plain SQL, what a job returns. The fragments
 here are common table expressions that several statements start from.
 """

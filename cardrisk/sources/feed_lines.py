@@ -79,7 +79,7 @@ def classify_feed_lines(feed: DataFrame) -> DataFrame:
     )
     # The split is produced by a generator (explode of a one-element array): filters on
     # the reason cannot be pushed below it, so each line is split once, not once per
-    # reference to its fields.
+    # use of its fields.
     split = feed.withColumn("fields", F.explode(F.array(_split_fields(value))))
     return split.withColumn("reason", reason)
 

@@ -15,7 +15,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, medium, odd, job, sql):
+def test_matches_sql_statement(spark, medium, odd, job, sql):
     for folder in (medium, odd):
         assert_same_rows(job(spark, folder), sql, folder, digits=4)
 

@@ -11,7 +11,7 @@ def _rows(df):
     return row_multiset(df.toPandas(), df.columns)
 
 
-def test_ingest_matches_reference_sql(spark, medium, odd):
+def test_ingest_matches_sql_statement(spark, medium, odd):
     for folder in (medium, odd):
         assert_same_rows(upkeep.ingest_card_history(spark, folder), upkeep.INGEST_CARD_HISTORY_SQL, folder)
 
@@ -56,7 +56,7 @@ def test_upsert_verdicts_one_per_transaction_and_replay_safe(spark, medium, odd)
     assert _rows(got) == _rows(upkeep.upsert_verdicts(spark, odd))
 
 
-def test_backfill_matches_reference_sql(spark, odd):
+def test_backfill_matches_sql_statement(spark, odd):
     assert_same_rows(upkeep.backfill_feature_table_by_month(spark, odd), upkeep.BACKFILL_FEATURE_TABLE_BY_MONTH_SQL, odd)
 
 
