@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # year-month-day with one- or two-digit month and day
-_LOOSE_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_LOOSE_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # year-month-day written in full, as the ISO feed dates are
-_STRICT_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_STRICT_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # hour:minute:second with one- or two-digit fields
-_LOOSE_TIME = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+_LOOSE_TIME = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 # trailing zone designator of an ISO date-time: Z or +hh:mm / -hh:mm
-_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c) -> Column:

@@ -12,6 +12,7 @@ import hashlib
 import os
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -282,21 +283,31 @@ def model_store(spark: SparkSession, tables_dir: str) -> ModelStore:
 
 
 def fit_and_evaluate(spark, tables_dir, history=None, strategy="weight", classifier="forest"):
-    """Fit on training rows; return (model, holdout predictions, metrics DataFrame)."""
-    rows = cut_lineage(split_rows(spark, tables_dir, history))
-    model = training.fit_model(rows.where(F.col("split") == "train"), strategy, classifier)
-    predictions = training.scored(model, rows.where(F.col("split") == "test"))
-    return model, predictions, training.holdout_metrics(predictions)
+    """Fit on training rows and measure on the holdout; return (model, metrics).
+
+    The split rows feed the vocabulary, the weights, the fit and the holdout scoring, so
+    they are kept in memory for the job (a lost executor recomputes its share) and
+    released once the one-row metrics table is written.
+    """
+    rows = split_rows(spark, tables_dir, history).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = training.fit_model(rows.where(F.col("split") == "train"), strategy, classifier)
+        predictions = training.scored(model, rows.where(F.col("split") == "test"))
+        path = fresh_dir(spark, "metrics")
+        training.holdout_metrics(predictions).coalesce(1).write.parquet(path)
+    finally:
+        rows.unpersist()
+    return model, spark.read.parquet(path)
 
 
 def train_and_save(spark: SparkSession, tables_dir: str, store: ModelStore | None = None, history=None) -> DataFrame:
     """Fit the fraud model, save encoder and classifier together as a new committed
-    version (only after the fit succeeded), and write the holdout metrics row."""
+    version (only after the fit succeeded), and keep the holdout metrics with it."""
     store = store or model_store(spark, tables_dir)
-    model, _, metrics = fit_and_evaluate(spark, tables_dir, history)
+    model, metrics = fit_and_evaluate(spark, tables_dir, history)
     version = store.save(model)
     path = f"{store.root}/metrics/{version}"
-    metrics.coalesce(1).write.parquet(path)
+    metrics.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -317,18 +328,18 @@ def train_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def centroid_forest_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forest trained on the centroid-balanced set, measured on real holdout rows."""
-    return fit_and_evaluate(spark, tables_dir, strategy="centroid")[2]
+    return fit_and_evaluate(spark, tables_dir, strategy="centroid")[1]
 
 
 def logistic_regression_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-weighted logistic regression on the same features and holdout."""
-    return fit_and_evaluate(spark, tables_dir, classifier="logistic")[2]
+    return fit_and_evaluate(spark, tables_dir, classifier="logistic")[1]
 
 
 def model_reload_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the holdout with a freshly fitted model and with the same model after a
     save and a load in a new session; count disagreements."""
-    model, _, _ = fit_and_evaluate(spark, tables_dir)
+    model, _ = fit_and_evaluate(spark, tables_dir)
     path = fresh_dir(spark, "reload-check")
     model.write().save(path)
     reloaded = PipelineModel.read().session(spark.newSession()).load(path)
