@@ -252,3 +252,33 @@ SELECT cc_num, min(transaction_time) AS session_start, max(transaction_time) AS
        count(*) AS txns, sum(amt) AS amount
 FROM s GROUP BY cc_num, sid
 """
+
+
+def card_behaviour_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per timed transaction with the card-behaviour signals side by side:
+    transactions and amount of the card's last hour, seconds since its previous
+    transaction, the amount's standard score against the card's history, and whether the
+    merchant is new for the card. Signals that need an amount or a merchant are NULL for
+    transactions without one. All joins are on the unique, evenly spread transaction id.
+    """
+    base = timed_transactions(spark, tables_dir).select("trans_num", "cc_num")
+    velocity = card_velocity_1h(spark, tables_dir).drop("cc_num")
+    gap = time_since_previous_transaction(spark, tables_dir).drop("cc_num")
+    score = amount_vs_card_history(spark, tables_dir).select("trans_num", "prior_count", "zscore")
+    novelty = first_time_merchant_for_card(spark, tables_dir).select("trans_num", "is_new_merchant")
+    return (
+        base.join(velocity, "trans_num", "left")
+        .join(gap, "trans_num", "left")
+        .join(score, "trans_num", "left")
+        .join(novelty, "trans_num", "left")
+        .select(
+            "trans_num",
+            "cc_num",
+            "txns_1h",
+            "amount_1h",
+            "seconds_since_prev",
+            "prior_count",
+            "zscore",
+            "is_new_merchant",
+        )
+    )

@@ -24,3 +24,16 @@ def test_amount_vs_card_history(spark, medium, odd):
     for folder in (medium, odd):
         df = activity.amount_vs_card_history(spark, folder)
         assert_close_by_key(df, activity.AMOUNT_VS_CARD_HISTORY_SQL, folder, "trans_num", rel=1e-6)
+
+
+def test_behaviour_features_agree_with_their_sources(spark, odd):
+    feats = activity.card_behaviour_features(spark, odd)
+    timed = activity.timed_transactions(spark, odd)
+    assert feats.count() == timed.count() == feats.select("trans_num").distinct().count()
+    rows = {r.trans_num: r for r in feats.collect()}
+    for r in activity.card_velocity_1h(spark, odd).collect():
+        assert (rows[r.trans_num].txns_1h, rows[r.trans_num].amount_1h) == (r.txns_1h, r.amount_1h)
+    for r in activity.first_time_merchant_for_card(spark, odd).collect():
+        assert rows[r.trans_num].is_new_merchant == r.is_new_merchant
+    for r in activity.time_since_previous_transaction(spark, odd).collect():
+        assert rows[r.trans_num].seconds_since_prev == r.seconds_since_prev
