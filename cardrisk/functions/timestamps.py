@@ -92,3 +92,17 @@ def utc_date(ts: Column) -> Column:
 def ntz_as_utc_instant(ts: Column) -> Column:
     """Read a wall-clock ``timestamp_ntz`` as a UTC instant (a ``timestamp``)."""
     return F.timestamp_seconds(epoch_seconds_ntz(ts))
+
+
+def feed_date_in_zone(trans_date, zone: str) -> Column:
+    """Calendar date, in the named time zone, of the instant an ISO feed date denotes.
+
+    The date-time as written (``yyyy-MM-ddTHH:mm:ss``) minus its own offset is the UTC
+    wall-clock time, which ``convert_timezone`` moves to ``zone``; nothing depends on
+    the session time zone. NULL when the text has no valid date-time or offset.
+    """
+    text = _col(trans_date)
+    local = F.regexp_extract(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})", 0)
+    wall = F.when(local != "", F.regexp_replace(local, "T", " ").try_cast("timestamp_ntz"))
+    utc_wall = F.timestamp_add("SECOND", -offset_seconds(text), wall)
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall))

@@ -47,3 +47,19 @@ def unique_transactions(txns: DataFrame) -> DataFrame:
     transaction id and combines map-side, so it neither skews nor ships the copies.
     """
     return txns.dropDuplicates(["trans_num"])
+
+
+def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
+    """Raw transaction lines from headerless text files, shaped like the feed table.
+
+    Every line is kept (no header is skipped; a header line is rejected by the parser
+    with its own reason). ``received_at`` is the file's modification time and
+    ``feed_seq`` numbers lines by file split and position, which is stable for the same
+    files and split size.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_modification_time").alias("received_at")
+    )
+    return lines.select(
+        F.monotonically_increasing_id().alias("feed_seq"), F.col("received_at").cast("timestamp"), "value"
+    )

@@ -37,3 +37,43 @@ def test_as_of_join_small_chunks_match(spark, odd):
     got = latest_version_as_of(ev, vs, "k", "t", "v", ["p"], chunk_micros=3)
     res = {r.id: (r._version.p if r._version else None) for r in got.collect()}
     assert res == {"a": "x", "b": "y", "c": "y", "d": None, "e": None, "f": "w"}
+
+
+def test_text_lines_parse_like_the_feed_table(spark, medium, tmp_path):
+    from collections import Counter
+
+    from cardrisk.plans import inputs
+    from cardrisk.sources import feed_lines, tables
+
+    feed = inputs.feed(spark, medium)
+    path = str(tmp_path / "lines")
+    feed.orderBy("feed_seq").select("value").coalesce(1).write.text(path)
+    from_text = tables.read_feed_text(spark, path)
+    assert from_text.count() == feed.count()
+    cols = ["cc_num", "trans_num", "trans_date", "trans_time", "category", "merchant", "amt"]
+    got = Counter(tuple(r) for r in feed_lines.parse_transaction_lines(from_text).select(*cols).collect())
+    want = Counter(tuple(r) for r in feed_lines.parse_transaction_lines(feed).select(*cols).collect())
+    assert got == want
+    reasons = Counter(r.reason for r in feed_lines.reject_feed_lines(from_text).collect())
+    assert reasons == Counter(r.reason for r in feed_lines.reject_feed_lines(feed).collect())
+
+
+@pytest.mark.parametrize(
+    "text,zone,expected",
+    [
+        ("2012-01-05T00:00:00.000+05:30", "Asia/Kolkata", "2012-01-05"),
+        ("2012-01-05T00:00:00.000+05:30", "UTC", "2012-01-04"),
+        ("2025-07-03T23:30:00.000Z", "Asia/Kolkata", "2025-07-04"),
+        ("2025-07-03T00:00:00.000-04:00", "UTC", "2025-07-03"),
+        ("07/03/2025", "UTC", None),
+    ],
+)
+def test_feed_date_in_zone(spark, text, zone, expected):
+    from cardrisk.functions.timestamps import feed_date_in_zone, feed_transaction_date
+
+    row = spark.createDataFrame([(text,)], "d string").select(
+        feed_date_in_zone("d", zone).alias("z"), feed_transaction_date("d").alias("w")
+    ).first()
+    assert (row.z.isoformat() if row.z else None) == expected
+    if expected is not None:
+        assert row.w.isoformat() == text[:10]
