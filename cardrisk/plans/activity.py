@@ -184,33 +184,33 @@ FROM k WHERE merchant IS NOT NULL
 REPEAT_WINDOW_SECONDS = 86_400
 
 
-def repeated_charge_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of charges on one card at the same merchant for the same amount, the
-    second at most 24 hours after the first: likely double billing.
-
-    A band join: each charge is keyed by (card, merchant, amount, day number); the
-    later charge of a pair lies in the same day or the next, so later charges are
-    matched against their own day and the day before. Only pairs at most two days apart
-    are ever compared.
+def repeated_charges(rows: DataFrame, window_seconds: int = REPEAT_WINDOW_SECONDS) -> DataFrame:
+    """Pairs of rows (cc_num, merchant, amt, trans_num, transaction_time) of one card at
+    the same merchant for the same amount, the second at most ``window_seconds`` after
+    the first in (time, id) order.
+
+    A band join: each charge is keyed by (card, merchant, amount, day number); the later
+    charge of a pair lies in the same day or the next, so later charges are matched
+    against their own day and the day before. Only pairs at most two days apart are
+    ever compared.
     """
-    day = F.floor(epoch_seconds_ntz(F.col("transaction_time")) / REPEAT_WINDOW_SECONDS).cast("long")
-    rows = (
-        timed_transactions(spark, tables_dir)
-        .where(F.col("merchant").isNotNull() & F.col("amt").isNotNull())
-        .select("cc_num", "merchant", "amt", "trans_num", "transaction_time", epoch_seconds_ntz(F.col("transaction_time")).alias("ts"), day.alias("day"))
+    ts = epoch_seconds_ntz(F.col("transaction_time"))
+    keyed = rows.select(
+        "cc_num", "merchant", "amt", "trans_num", "transaction_time",
+        ts.alias("ts"), F.floor(ts / window_seconds).cast("long").alias("day"),
     )
-    first = rows.select(
+    first = keyed.select(
         "cc_num", "merchant", "amt", "day",
         F.col("trans_num").alias("first_trans_num"), F.col("transaction_time").alias("t1"), F.col("ts").alias("ts1"),
     )
-    second = rows.select(
+    second = keyed.select(
         "cc_num", "merchant", "amt", F.explode(F.array(F.col("day"), F.col("day") - 1)).alias("day"),
         F.col("trans_num").alias("second_trans_num"), F.col("transaction_time").alias("t2"), F.col("ts").alias("ts2"),
     )
     later = (F.col("t2") > F.col("t1")) | ((F.col("t2") == F.col("t1")) & (F.col("second_trans_num") > F.col("first_trans_num")))
     return (
         first.join(second, ["cc_num", "merchant", "amt", "day"])
-        .where(later & ((F.col("ts2") - F.col("ts1")) <= REPEAT_WINDOW_SECONDS))
+        .where(later & ((F.col("ts2") - F.col("ts1")) <= window_seconds))
         .select(
             "cc_num", "merchant", "amt", "first_trans_num", "second_trans_num",
             (F.col("ts2") - F.col("ts1")).cast("bigint").alias("seconds_apart"),
@@ -218,6 +218,13 @@ def repeated_charge_detection(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def repeated_charge_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of charges on one card at the same merchant for the same amount, the
+    second at most 24 hours after the first: likely double billing."""
+    rows = timed_transactions(spark, tables_dir).where(F.col("merchant").isNotNull() & F.col("amt").isNotNull())
+    return repeated_charges(rows)
+
+
 REPEATED_CHARGE_DETECTION_SQL = f"""
 WITH {_ORDERED},
 r AS (SELECT * FROM k WHERE merchant IS NOT NULL AND amt IS NOT NULL)
