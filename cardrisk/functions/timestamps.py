@@ -89,11 +89,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def ntz_as_utc_instant(ts: Column) -> Column:
-    """Read a wall-clock ``timestamp_ntz`` as a UTC instant (a ``timestamp``)."""
-    return F.timestamp_seconds(epoch_seconds_ntz(ts))
-
-
 def feed_date_in_zone(trans_date, zone: str) -> Column:
     """Calendar date, in the named time zone, of the instant an ISO feed date denotes.
 
