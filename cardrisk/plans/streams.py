@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardrisk.plans import inputs
 from cardrisk.plans.modeling import saved_model
 from cardrisk.plans.scoring import score_batch
+from cardrisk.plans.sql import CLASSIFIED_FEED, FEED_TIME
 from cardrisk.session import fresh_dir
 from cardrisk.sources.schemas import VERDICT_REPORT_COLUMNS
 from cardrisk.streaming import feed_stream as fs
@@ -80,3 +81,37 @@ def score_transaction_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _finish(fs.start_scoring(feed_as_stream(spark, tables_dir), score, out, f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/verdicts").select(*VERDICT_REPORT_COLUMNS)
+
+
+# Expected results of the stream jobs, stated over the whole feed at once.
+_FIRST_ARRIVALS = f"""
+{CLASSIFIED_FEED},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY trans_num ORDER BY feed_seq) AS rn
+           FROM lines WHERE trans_num IS NOT NULL),
+firsts AS (SELECT * EXCLUDE (rn), {FEED_TIME} AS t FROM ranked WHERE rn = 1)
+"""
+
+STREAM_DEDUPE_FEED_SQL = f"""
+WITH {_FIRST_ARRIVALS}
+SELECT feed_seq, received_at, cc_num, first, last, trans_num, trans_date, trans_time, unix_time,
+       category, merchant, amt, merch_lat, merch_long
+FROM firsts
+"""
+
+STREAM_HOURLY_VOLUME_SQL = f"""
+WITH {_FIRST_ARRIVALS}
+SELECT date_trunc('hour', t) AS hour_start, count(*) AS txns, sum(amt) AS amount, count(DISTINCT cc_num) AS cards
+FROM firsts WHERE t IS NOT NULL GROUP BY 1
+"""
+
+STREAM_CARD_SPEND_TOTALS_SQL = f"""
+WITH {_FIRST_ARRIVALS}
+SELECT cc_num, count(*) AS txns, sum(amt) AS amount, max(t) AS last_event_time, max(received_at) AS last_received_at
+FROM firsts GROUP BY cc_num
+"""
+
+STREAM_CARD_VELOCITY_ALERTS_SQL = f"""
+WITH {_FIRST_ARRIVALS}
+SELECT cc_num, time_bucket(INTERVAL 10 MINUTE, t) AS window_start, count(*) AS txns, sum(amt) AS amount
+FROM firsts WHERE t IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 3
+"""

@@ -125,3 +125,13 @@ def test_velocity_alerts_stream_equals_batch(spark, odd):
         .where("txns >= 3")
     )
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_dedupe_feed", "stream_hourly_volume", "stream_card_spend_totals", "stream_card_velocity_alerts"]
+)
+def test_stream_tables_match_sql(spark, medium, name):
+    from cardrisk.plans import streams
+    from tests.compare import assert_same_rows
+
+    assert_same_rows(getattr(streams, name)(spark, medium), getattr(streams, name.upper() + "_SQL"), medium)
