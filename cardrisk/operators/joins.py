@@ -7,10 +7,13 @@ split: their rows on the large side get a salt derived from a row id, and the ma
 rows of the small side are copied once per salt value, so the hot key's work spreads
 over as many tasks as its size needs. Cold keys join exactly as before (salt 0).
 
-Everything is declarative: the hot-key table holds at most ``1 / min_share`` rows by
-construction (each hot key owns at least ``min_share`` of all rows), which is the only
-thing broadcast. The salt is a hash of a stable id, not ``rand()``, so a recomputed
-task after an executor loss routes every row exactly as the first attempt did.
+A key is hot when it has more rows than one join task should receive
+(``rows_per_salt``), whatever its share: then no task receives more than about
+``rows_per_salt`` rows of one key at any scale. The hot-key table is the only thing
+broadcast; it holds at most ``total rows / rows_per_salt`` keys (about 335,000 keys,
+a few megabytes, for 6.7e11 rows at the default). The salt is a hash of a stable id,
+not ``rand()``, so a recomputed task after an executor loss routes every row exactly as
+the first attempt did.
 """
 
 from __future__ import annotations
@@ -18,9 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key that owns at least this share of rows is treated as hot.
+# A key that owns at least this share of rows is reported as a heavy hitter.
 HOT_KEY_SHARE = 0.01
-# Rows of one hot key that one join task should receive.
+# Rows of one key that one join task should receive at most; larger keys are salted.
 ROWS_PER_SALT = 2_000_000
 
 
@@ -49,18 +52,18 @@ def salted_join(
     key: str,
     salt_source: Column,
     how: str = "inner",
-    min_share: float = HOT_KEY_SHARE,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Equi-join ``big`` to ``small`` on ``key``, splitting hot keys of ``big``.
+    """Equi-join ``big`` to ``small`` on ``key``, splitting keys of ``big`` that have
+    more than ``rows_per_salt`` rows.
 
     ``salt_source`` is a column of ``big`` that is stable across recomputation (a
     transaction id or sequence number). ``how`` is ``inner`` or ``left``.
     """
     salts = (
-        heavy_hitters(big, key, min_share)
+        key_counts(big, key)
+        .where(F.col("rows") > rows_per_salt)
         .select(key, F.ceil(F.col("rows") / F.lit(rows_per_salt)).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
     )
     hot = F.broadcast(salts)
     big_salted = big.join(hot, key, "left").withColumn(
