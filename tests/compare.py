@@ -53,16 +53,42 @@ def row_multiset(pdf: pd.DataFrame, columns, digits: int = 6) -> Counter:
     return out
 
 
+def _is_float(v) -> bool:
+    return isinstance(v, float)
+
+
+def _sort_key(row):
+    # non-float values first (as text), then floats: rows that differ only in the last
+    # bits of a float still line up with each other
+    fixed = tuple("" if v is None else f"{type(v).__name__}:{v}" for v in row if not _is_float(v))
+    floats = tuple(v for v in row if _is_float(v))
+    return fixed, floats
+
+
+def _normalized(pdf: pd.DataFrame) -> list[tuple]:
+    rows = []
+    for rec in pdf.itertuples(index=False, name=None):
+        rows.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and pd.isna(v)) else v, 12) for v in rec))
+    return sorted(rows, key=_sort_key)
+
+
 def assert_same_rows(spark_df, sql: str, tables_dir: str, digits: int = 6) -> int:
-    """Assert equal columns and equal row multisets; return the row count."""
+    """Assert equal columns and equal multisets of rows; floats agree to a relative
+    ``10 ** -digits`` (sums taken in another order differ in the last bits)."""
     got = pd.DataFrame.from_records([tuple(r) for r in spark_df.collect()], columns=spark_df.columns)
     want = duckdb_rows(sql, tables_dir)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    a = row_multiset(got, got.columns, digits)
-    b = row_multiset(want, want.columns, digits)
-    if a != b:
-        extra = list((a - b).items())[:5]
-        missing = list((b - a).items())[:5]
+    a, b = _normalized(got), _normalized(want)
+    tol = 10.0 ** -digits
+    if len(a) != len(b) or any(
+        len(x) != len(y) or not all(
+            (math.isclose(u, v, rel_tol=tol, abs_tol=tol) if _is_float(u) and _is_float(v) else u == v)
+            for u, v in zip(x, y)
+        )
+        for x, y in zip(a, b)
+    ):
+        ca, cb = row_multiset(got, got.columns, digits), row_multiset(want, want.columns, digits)
+        extra, missing = list((ca - cb).items())[:5], list((cb - ca).items())[:5]
         raise AssertionError(f"rows differ: spark-only {extra} duckdb-only {missing} (sizes {len(got)} vs {len(want)})")
     return len(got)
 
