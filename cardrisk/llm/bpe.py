@@ -10,9 +10,7 @@ A null text counts as empty; an empty text has no tokens and decodes to "".
 from __future__ import annotations
 
 import json
-import os
 import re
-import tempfile
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardrisk.llm.lexicon import Lexicon, compile_lexicon
+from cardrisk.llm.shared_files import share_file
 from cardrisk.llm.words import by_slices, cuts, ranges, slices, word_table
 from cardrisk.session import ship_package
 
@@ -176,11 +175,7 @@ def share_lexicon(docs: DataFrame, definition: str, size: int = LEXICON_WORDS, t
     ids, lengths = _merger(definition).encode(words)
     entries = np.split(ids, np.cumsum(lengths)[:-1]) if words else []
     flat = compile_lexicon({w.encode(): e.tolist() for w, e in zip(words, entries, strict=True)})
-    handle, path = tempfile.mkstemp(prefix="lexicon-", suffix=".npy")
-    with os.fdopen(handle, "wb") as file:
-        np.save(file, flat)
-    docs.sparkSession.sparkContext.addFile(path)
-    return os.path.basename(path)
+    return share_file(docs.sparkSession, lambda file: np.save(file, flat), ".npy")
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids") -> DataFrame:

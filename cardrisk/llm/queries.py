@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import bpe
+from cardrisk.llm import bpe, decontamination, simhash
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -32,3 +32,26 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items, to keep test
+    questions out of the training data."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, read(spark, tables_dir, "benchmark"))
+    covered = F.aggregate("found.spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        covered.cast("long").alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.size("found.spans") > 0).alias("contaminated"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its smallest member."""
+    groups = simhash.near_duplicates(read(spark, tables_dir, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
