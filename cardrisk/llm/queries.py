@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import bpe, decontamination, simhash
+from cardrisk.llm import bpe, decontamination, lines, quality, sampling, simhash, toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -55,3 +55,32 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = simhash.near_duplicates(read(spark, tables_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def _fold_scores(spark: SparkSession, tables_dir: str, method, label: str, folds: int, held_out: int) -> DataFrame:
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    held = sampling.id_remainder("doc_id", folds) == held_out
+    labels = read(spark, tables_dir, "labels").where(~held)
+    model = method.train(sampling.fit_rows(docs, labels, label, method.FIT_ROWS))
+    scored = method.with_score(docs, model)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held.alias("held_out"), "score", predicted)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of good quality of every document. A third of the documents, by a
+    hash of their ids, never teach the model and can measure it."""
+    return _fold_scores(spark, tables_dir, quality, "quality", folds=3, held_out=1)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is toxic. A fifth of the documents, by a hash
+    of their ids, never teach the model and can measure it."""
+    return _fold_scores(spark, tables_dir, toxicity, "toxic", folds=5, held_out=0)
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat others, and how
+    many lines it lost."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.without_repeated_lines(docs, removed="lines_removed")

@@ -50,11 +50,15 @@ class WordTable:
         encoded = lists.values.dictionary_encode()
         self.words: pa.Array = encoded.dictionary
         self.codes: np.ndarray = encoded.indices.to_numpy(zero_copy_only=False)
+        empty = pc.index(self.words, "").as_py()
+        if empty >= 0:  # from white space at the ends of a text
+            filled = self.codes != empty
+            self.codes = self.codes[filled]
+            self.bounds = np.concatenate([[0], np.cumsum(filled)])[self.bounds]
 
 
 def word_table(texts: pa.Array) -> WordTable:
-    """Words between ASCII white space. A null text is empty; an empty string may
-    stand among the words where a text begins or ends with white space."""
+    """Words between ASCII white space. A null text is empty."""
     texts = pc.fill_null(texts.cast(pa.string()), "")
     return WordTable(pc.ascii_split_whitespace(texts))
 
