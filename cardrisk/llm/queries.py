@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import bpe, decontamination, lines, quality, sampling, simhash, toxicity
+from cardrisk.llm import bpe, decontamination, lines, personal_data, quality, sampling, simhash, toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -84,3 +84,26 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     many lines it lost."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return lines.without_repeated_lines(docs, removed="lines_removed")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts per kind and a digest of the
+    fixed-format matches."""
+    kinds = list(personal_data.FORMATS)
+    names = F.array(*map(F.lit, kinds))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["end"])), ","
+        )
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("matches", lambda s: s["rank"] == rank)).cast("long")
+
+    found = personal_data.with_personal_data(read(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *(count(rank).alias(f"n_{kind}") for rank, kind in enumerate(kinds)),
+        F.sha2(joined("matches"), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
+    )

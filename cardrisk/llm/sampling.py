@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Tasks that share the work on a sample, which is small but costly per row.
+FIT_TASKS = 32
+
 
 def id_remainder(doc_id: str, folds: int) -> Column:
     """A fixed fold of each row: the CRC-32 of its id as text, modulo ``folds``."""
@@ -19,4 +22,5 @@ def fit_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int, doc_id:
     share = 1.5 * limit / max(known.count(), 1)
     known = known.where(F.pmod(F.xxhash64(doc_id), F.lit(1 << 20)) < share * (1 << 20))
     chosen = known.orderBy(F.xxhash64(doc_id), doc_id).limit(limit)
-    return docs.select(doc_id, "text").join(F.broadcast(chosen), doc_id).select("text", "label")
+    found = docs.select(doc_id, "text").join(F.broadcast(chosen), doc_id)
+    return found.repartition(FIT_TASKS, doc_id).select("text", "label")
