@@ -11,6 +11,7 @@ Null and empty texts have no features and get the score of the intercept alone.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,31 +20,38 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm.grams import document_grams
 from cardrisk.llm.words import by_slices, word_table
-from cardrisk.session import ship_package
+from cardrisk.session import cut_lineage, ship_package
 
-SIZES = range(4, 6)
-BITS = 20
+SIZES = range(5, 10)
+BITS = 22
 #: At most so many labelled rows are fitted.
-FIT_ROWS = 12_000
+FIT_ROWS = 10_000
 MIN_ROWS = 5
-MIN_RATIO = 1.5
+MIN_RATIO = 1.0
 
 
 @dataclass
 class ToxicityModel:
-    """``weights`` of the n-gram buckets, each times its log-count ratio."""
+    """``weights`` of the n-gram ``buckets``, each times its log-count ratio."""
 
+    buckets: np.ndarray
     weights: np.ndarray
     intercept: float
 
+    @cached_property
+    def table(self) -> np.ndarray:
+        table = np.zeros(1 << BITS, np.float32)
+        table[self.buckets] = self.weights
+        return table
+
     def scores(self, texts: pa.Array) -> np.ndarray:
-        document, bucket = document_grams(word_table(texts), SIZES, BITS, self.weights != 0)
-        margin = np.bincount(document, self.weights[bucket], minlength=len(texts))
+        document, bucket = document_grams(word_table(texts), SIZES, BITS, self.table != 0)
+        margin = np.bincount(document, self.table[bucket], minlength=len(texts))
         return 1 / (1 + np.exp(-np.clip(margin + self.intercept, -50, 50)))
 
 
-def _features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Labels, and pairs of row and bucket, computed by the executors."""
+def _features(sample: DataFrame) -> DataFrame:
+    """``row, label, buckets`` with the different n-gram buckets of each text."""
 
     @by_slices
     def buckets(texts: pa.Array) -> pa.Array:
@@ -54,35 +62,39 @@ def _features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     def run(texts: pa.Array) -> pa.Array:
         return buckets(texts)
 
-    rows = sample.select("label", F.arrow_udf(run, "array<int>")("text").alias("buckets")).toArrow()
-    lists = rows["buckets"].combine_chunks()
-    labels = rows["label"].to_numpy() > 0
-    return labels, np.repeat(np.arange(len(labels)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
+    found = F.arrow_udf(run, "array<int>")("text").alias("buckets")
+    return cut_lineage(sample.select(F.monotonically_increasing_id().alias("row"), "label", found))
 
 
-def train(sample: DataFrame, rounds: int = 100, penalty: float = 1e-4) -> ToxicityModel:
+def train(sample: DataFrame, rounds: int = 100, penalty: float = 1e-3) -> ToxicityModel:
     """Fit ``text, label`` rows, label 1 for toxic. The sample must be bounded: its
-    features pass through the driver."""
+    telling features pass through the driver."""
     ship_package(sample.sparkSession)
-    labels, row, bucket = _features(sample)
-    toxic, clean = (np.bincount(bucket[labels[row] == side], minlength=1 << BITS) for side in (True, False))
-    ratio = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((clean + 1) / ((~labels).sum() + 2))
-    kept = (toxic + clean >= MIN_ROWS) & (np.abs(ratio) > MIN_RATIO)
-    row, bucket = row[kept[bucket]], bucket[kept[bucket]]
-    used, feature = np.unique(bucket, return_inverse=True)
-    value, weights, intercept = ratio[bucket], np.zeros(len(used)), 0.0
-    steps, intercept_steps = np.full(len(used), 1e-8), 1e-8
+    features = _features(sample)
+    rows = features.select("row", "label").toArrow()
+    labels = rows["label"].to_numpy() > 0
+    sides = [F.count_if(F.col("label") == side) + 1 for side in (1, 0)]
+    ratio = F.log(sides[0] / F.lit(labels.sum() + 2.0)) - F.log(sides[1] / F.lit((~labels).sum() + 2.0))
+    present = features.select("row", "label", F.explode("buckets").alias("bucket"))
+    telling = present.groupBy("bucket").agg(F.count("*").alias("rows"), ratio.alias("ratio"))
+    telling = cut_lineage(telling.where((F.col("rows") >= MIN_ROWS) & (F.abs("ratio") > MIN_RATIO)))
+    pairs = present.join(telling, "bucket").select("row", "bucket", "ratio").toArrow()
+
+    order = np.argsort(rows["row"].to_numpy())
+    row = order[np.searchsorted(rows["row"].to_numpy(), pairs["row"].to_numpy(), sorter=order)]
+    buckets, first, feature = np.unique(pairs["bucket"].to_numpy(), return_index=True, return_inverse=True)
+    value = pairs["ratio"].to_numpy()
+    weights, intercept = np.zeros(len(buckets)), 0.0
+    steps, intercept_steps = np.full(len(buckets), 1e-8), 1e-8
     for _ in range(rounds):
         margin = intercept + np.bincount(row, weights[feature] * value, minlength=len(labels))
-        error = (1 / (1 + np.exp(-margin)) - labels) / max(len(labels), 1)
-        slope = np.bincount(feature, error[row] * value, minlength=len(used)) + penalty * weights
+        error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - labels) / max(len(labels), 1)
+        slope = np.bincount(feature, error[row] * value, minlength=len(buckets)) + penalty * weights
         steps += slope**2
         intercept_steps += error.sum() ** 2
         weights -= 0.1 * slope / np.sqrt(steps)
         intercept -= 0.1 * error.sum() / np.sqrt(intercept_steps)
-    scaled = np.zeros(1 << BITS)
-    scaled[used] = weights * ratio[used]
-    return ToxicityModel(scaled, float(intercept))
+    return ToxicityModel(buckets, weights * value[first], float(intercept))
 
 
 def with_score(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
