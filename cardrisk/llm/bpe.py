@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +28,9 @@ from cardrisk.llm.shared_files import share_file
 from cardrisk.llm.words import by_slices, cuts, ranges, slices, word_table
 from cardrisk.session import ship_package
 
-LEXICON_WORDS = 1 << 16
+#: A lexicon word occurs at least once in so many bytes of text, on average. All words of
+#: the lexicon together are then no longer than this, whatever the corpus.
+LEXICON_BYTES = 3_000_000
 #: Characters on which the general-purpose pattern engine and the tokenizer's own agree.
 PLAIN = re.compile("[!-~¡-ɏ]*")
 
@@ -151,13 +153,13 @@ def _lexicon(name: str) -> Lexicon:
     return Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
 
 
-def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS, text: str = "text") -> DataFrame:
-    """The ``size`` most frequent words of all documents: ``word, count``."""
+def frequent_words(docs: DataFrame, per_bytes: int = LEXICON_BYTES, text: str = "text") -> DataFrame:
+    """The words that occur at least once in ``per_bytes`` of text: ``word, count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0)
-            for a, b in slices(texts, 64 << 20):
+            for a, b in slices(texts):
                 table = word_table(texts.slice(a, b - a))
                 times = np.bincount(table.codes, minlength=len(table.words))
                 yield pa.record_batch({"word": table.words, "count": times.astype(np.int64)})
@@ -165,21 +167,22 @@ def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS, text: str = "text
     ship_package(docs.sparkSession)
     counts = docs.select(text).mapInArrow(count, "word string, count long")
     counts = counts.where("word != ''").groupBy("word").agg(F.sum("count").alias("count"))
-    return counts.orderBy(F.desc("count"), "word").limit(size)
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return counts.where(F.col("count") >= size / per_bytes)
 
 
-def share_lexicon(docs: DataFrame, definition: str, size: int = LEXICON_WORDS, text: str = "text") -> str:
+def share_lexicon(docs: DataFrame, definition: str, text: str = "text") -> str:
     """Compile the lexicon of a corpus and give it to all executors, also those that
-    join later. At most ``size`` words pass through the driver. Returns its file name."""
-    words = [r.word for r in frequent_words(docs, size, text).collect()]
+    join later. Only the frequent words pass through the driver. Returns its file name."""
+    words = [r.word for r in frequent_words(docs, text=text).collect()]
     ids, lengths = _merger(definition).encode(words)
     entries = np.split(ids, np.cumsum(lengths)[:-1]) if words else []
     flat = compile_lexicon({w.encode(): e.tolist() for w, e in zip(words, entries, strict=True)})
     return share_file(docs.sparkSession, lambda file: np.save(file, flat), ".npy")
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with the token ids of each whole text in column ``ids``."""
+def _encoder(docs: DataFrame, tokenizer_file: str, text: str) -> Callable[[pa.Array], pa.Array]:
+    """The function that turns texts into lists of ids, on executors."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     lexicon = share_lexicon(docs, definition, text=text)
@@ -203,28 +206,61 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
         values = all_ids[ranges(starts[table.codes], per_word)]
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
-    def run(texts: pa.Array) -> pa.Array:
-        return encode_texts(texts)
+    return encode_texts
 
-    return docs.withColumn(ids, F.arrow_udf(run, "array<int>")(F.col(text)))
 
-
-def decode(docs: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """``docs`` with the text that the token ids stand for: the tokens, as the
-    vocabulary writes them, with a space between them. Null ids decode to ""."""
+def _decoder(docs: DataFrame, tokenizer_file: str) -> Callable[[pa.Array], pa.Array]:
+    """The function that turns lists of ids into texts, on executors."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
     names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
     shared = docs.sparkSession.sparkContext.broadcast(names)
 
-    def run(lists: pa.Array) -> pa.Array:
+    def decode_ids(lists: pa.Array) -> pa.Array:
         tokens = pa.array(shared.value)
         lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
         parts = [pa.array([], pa.string())]
-        for a, b in cuts(lengths, 1 << 22):
+        for a, b in cuts(lengths, 1 << 20):
             bounds = np.concatenate([[0], np.cumsum(lengths[a:b])]).astype(np.int32)
             strings = tokens.take(lists.slice(a, b - a).flatten())
             parts.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), strings), " "))
         return pa.concat_arrays(parts)
 
+    return decode_ids
+
+
+def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
+    """``docs`` with the token ids of each whole text in column ``ids``."""
+    encode_texts = _encoder(docs, tokenizer_file, text)
+
+    def run(texts: pa.Array) -> pa.Array:
+        return encode_texts(texts)
+
+    return docs.withColumn(ids, F.arrow_udf(run, "array<int>")(F.col(text)))
+
+
+def decode(docs: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
+    """``docs`` with the text that the token ids stand for: the tokens, as the
+    vocabulary writes them, with a space between them. Null ids decode to ""."""
     ship_package(docs.sparkSession)
+    decode_ids = _decoder(docs, tokenizer_file)
+
+    def run(lists: pa.Array) -> pa.Array:
+        return decode_ids(lists)
+
     return docs.withColumn(text, F.arrow_udf(run, "string")(F.col(ids)))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
+    """``docs`` with a struct of the ``ids`` of each text and the ``decoded`` ids. Both
+    come from one Python worker, so the ids don't travel back for decoding."""
+    encode_texts, decode_ids = _encoder(docs, tokenizer_file, text), _decoder(docs, tokenizer_file)
+
+    @by_slices
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts)
+        return pa.StructArray.from_arrays([ids, decode_ids(ids)], names=["ids", "decoded"])
+
+    def run(texts: pa.Array) -> pa.Array:
+        return both(texts)
+
+    return docs.withColumn(tokens, F.arrow_udf(run, "ids array<int>, decoded string")(F.col(text)))

@@ -25,12 +25,11 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the decoded text:
     equal digests on two runs or clusters show that tokenisation agrees."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, tokenizer_file())
-    return bpe.decode(encoded, tokenizer_file()).select(
+    return bpe.encode_and_decode(docs, tokenizer_file()).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("tokens.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

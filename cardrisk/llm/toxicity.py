@@ -2,8 +2,8 @@
 
 A feature is the presence of an n-gram, scaled by its naive Bayes log-count ratio: how
 much more often toxic texts hold it than others. Logistic regression then weighs the
-scaled features. N-grams that tell little either way are left out, so that a long text
-doesn't collect chance evidence.
+scaled features. N-grams that few toxic texts hold, or that tell little either way, are left
+out, so that a long text doesn't collect chance evidence.
 
 Null and empty texts have no features and get the score of the intercept alone.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm.grams import document_grams
 from cardrisk.llm.words import by_slices, word_table
-from cardrisk.session import cut_lineage, ship_package
+from cardrisk.session import ship_package
 
 SIZES = range(5, 10)
 BITS = 22
@@ -50,41 +50,43 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(margin + self.intercept, -50, 50)))
 
 
-def _features(sample: DataFrame) -> DataFrame:
-    """``row, label, buckets`` with the different n-gram buckets of each text."""
+def _with_buckets(sample: DataFrame, kept: np.ndarray | None = None) -> DataFrame:
+    """``label, buckets`` with the different n-gram buckets of each text."""
+    shared = sample.sparkSession.sparkContext.broadcast(kept)
 
     @by_slices
     def buckets(texts: pa.Array) -> pa.Array:
-        document, bucket = document_grams(word_table(texts), SIZES, BITS)
+        mask = None
+        if shared.value is not None:
+            mask = np.zeros(1 << BITS, bool)
+            mask[shared.value] = True
+        document, bucket = document_grams(word_table(texts), SIZES, BITS, mask)
         bounds = np.searchsorted(document, np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(bounds), pa.array(bucket.astype(np.int32)))
 
     def run(texts: pa.Array) -> pa.Array:
         return buckets(texts)
 
-    found = F.arrow_udf(run, "array<int>")("text").alias("buckets")
-    return cut_lineage(sample.select(F.monotonically_increasing_id().alias("row"), "label", found))
+    return sample.select("label", F.arrow_udf(run, "array<int>")("text").alias("buckets"))
 
 
 def train(sample: DataFrame, rounds: int = 100, penalty: float = 1e-3) -> ToxicityModel:
-    """Fit ``text, label`` rows, label 1 for toxic. The sample must be bounded: its
-    telling features pass through the driver."""
+    """Fit ``text, label`` rows, label 1 for toxic. The sample must be bounded: the
+    n-grams that several toxic rows have pass through the driver."""
     ship_package(sample.sparkSession)
-    features = _features(sample)
-    rows = features.select("row", "label").toArrow()
-    labels = rows["label"].to_numpy() > 0
-    sides = [F.count_if(F.col("label") == side) + 1 for side in (1, 0)]
-    ratio = F.log(sides[0] / F.lit(labels.sum() + 2.0)) - F.log(sides[1] / F.lit((~labels).sum() + 2.0))
-    present = features.select("row", "label", F.explode("buckets").alias("bucket"))
-    telling = present.groupBy("bucket").agg(F.count("*").alias("rows"), ratio.alias("ratio"))
-    telling = cut_lineage(telling.where((F.col("rows") >= MIN_ROWS) & (F.abs("ratio") > MIN_RATIO)))
-    pairs = present.join(telling, "bucket").select("row", "bucket", "ratio").toArrow()
-
-    order = np.argsort(rows["row"].to_numpy())
-    row = order[np.searchsorted(rows["row"].to_numpy(), pairs["row"].to_numpy(), sorter=order)]
-    buckets, first, feature = np.unique(pairs["bucket"].to_numpy(), return_index=True, return_inverse=True)
-    value = pairs["ratio"].to_numpy()
-    weights, intercept = np.zeros(len(buckets)), 0.0
+    present = _with_buckets(sample.where("label = 1")).select(F.explode("buckets").alias("bucket"))
+    common = present.groupBy("bucket").count().where(F.col("count") >= MIN_ROWS).select("bucket")
+    rows = _with_buckets(sample, common.toArrow()["bucket"].to_numpy()).toArrow()
+    lists, labels = rows["buckets"].combine_chunks(), rows["label"].to_numpy() > 0
+    row = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
+    buckets, feature = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    toxic, clean = (np.bincount(feature[labels[row] == side], minlength=len(buckets)) for side in (True, False))
+    ratio = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((clean + 1) / ((~labels).sum() + 2))
+
+    telling = np.abs(ratio) > MIN_RATIO
+    row, feature = row[telling[feature]], (np.cumsum(telling) - 1)[feature[telling[feature]]]
+    buckets, ratio = buckets[telling], ratio[telling]
+    value, weights, intercept = ratio[feature], np.zeros(len(buckets)), 0.0
     steps, intercept_steps = np.full(len(buckets), 1e-8), 1e-8
     for _ in range(rounds):
         margin = intercept + np.bincount(row, weights[feature] * value, minlength=len(labels))
@@ -94,7 +96,7 @@ def train(sample: DataFrame, rounds: int = 100, penalty: float = 1e-3) -> Toxici
         intercept_steps += error.sum() ** 2
         weights -= 0.1 * slope / np.sqrt(steps)
         intercept -= 0.1 * error.sum() / np.sqrt(intercept_steps)
-    return ToxicityModel(buckets, weights * value[first], float(intercept))
+    return ToxicityModel(buckets, weights * ratio, float(intercept))
 
 
 def with_score(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:

@@ -43,8 +43,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The training data: token ids of each document, and the text they decode to."""
-    encoded = bpe.encode(docs.select("doc_id", "text", "lang", "source"), tokenizer_file())
-    return bpe.decode(encoded, tokenizer_file()).select("doc_id", "lang", "source", "ids", "decoded")
+    encoded = bpe.encode_and_decode(docs, tokenizer_file(), tokens="_tokens")
+    return encoded.select("doc_id", "lang", "source", "_tokens.*")
 
 
 STAGES = [
