@@ -7,9 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import bpe, decontamination, lines, personal_data, quality, sampling, simhash, toxicity
+from cardrisk.llm import (
+    bpe,
+    decontamination,
+    lines,
+    neighbours,
+    personal_data,
+    quality,
+    sampling,
+    shards,
+    simhash,
+    toxicity,
+)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+SHARDS = 24
 
 
 def tokenizer_file() -> str:
@@ -106,3 +118,19 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(joined("matches"), 256).alias("base_sha256"),
         joined("spans").alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others, for
+    example to look for label errors."""
+    table = read(spark, tables_dir, "embeddings")
+    found = neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=20)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and the slot in it of every document, with shards near equal in bytes,
+    for training readers that take a shard each."""
+    placed = shards.kd_shards(read(spark, tables_dir, "documents"), SHARDS)
+    no_growth = F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", no_growth)
