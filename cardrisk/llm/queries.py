@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardrisk.llm import (
     bpe,
     decontamination,
+    licences,
     lines,
     neighbours,
     personal_data,
@@ -134,3 +135,10 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = shards.kd_shards(read(spark, tables_dir, "documents"), SHARDS)
     no_growth = F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", no_growth)
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document's notices name, and where the notices stand."""
+    found = licences.with_notices(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    names = F.array_join(F.array_sort(F.array_distinct("notices.licence")), ",")
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), names.alias("licences"), "notices")
