@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.text import split_bucket, split_name
 from cardrisk.operators.joins import salted_join
+from cardrisk.session import cut_lineage
 
 CATEGORICAL = ["cardNum", "category", "merchant"]
 NUMERIC = ["age", "distance", "amt"]
@@ -53,9 +54,7 @@ def vocabulary(train: DataFrame, categorical: list[str] = CATEGORICAL) -> DataFr
 
     Counting is a map-side-combined aggregate. The index is a global rank within each
     feature; it is computed with a range-partitioned sort rather than a window over
-    the whole feature, so a very large vocabulary (card numbers) is ranked by many
-    tasks: each sorted partition numbers its rows, and partition offsets come from a
-    tiny per-partition count table.
+    the whole feature, so a very large vocabulary (card numbers) is ranked by many tasks.
     """
     stacked = train.select(
         F.explode(
@@ -68,24 +67,26 @@ def vocabulary(train: DataFrame, categorical: list[str] = CATEGORICAL) -> DataFr
 
 def global_rank(df: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
     """0-based rank of each row within ``group`` by ``order`` (a total order)."""
-    keys = [F.col(group).asc(), *order]
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_part", F.spark_partition_id())
-    within = Window.partitionBy("_part", group).orderBy(*order)
-    numbered = ordered.withColumn("_rn", F.row_number().over(within))
-    sizes = numbered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_size")
-    # one row per (range partition, group): bounded by partitions x groups
-    return (
-        numbered.join(F.broadcast(offsets), ["_part", group])
-        .withColumn(name, (F.col("_offset") + F.col("_rn") - 1).cast("int"))
-        .drop("_part", "_rn", "_offset")
-    )
+    ranked = running_total(df, [group], order, F.lit(1), name)
+    return ranked.withColumn(name, (F.col(name) - 1).cast("int"))
+
+
+def running_total(df: DataFrame, groups: list[str], order: list[Column], value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the group up to and including each row.
+
+    The rows are dealt to tasks by ranges of the order and written to the checkpoint
+    folder with the number of their range, which so stays the same for both uses: the
+    sums within a range, and the totals of the ranges before it.
+    """
+    keys = [*(F.asc(g) for g in groups), *order]
+    parts = cut_lineage(df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()))
+    within = Window.partitionBy("_part", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = parts.groupBy("_part", *groups).agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0))).drop("_total")
+    summed = parts.withColumn(name, F.sum(value).over(within))
+    # one row per range and group
+    return summed.join(before, ["_part", *groups]).withColumn(name, F.col(name) + F.col("_before")).drop("_part", "_before")
 
 
 def indexers_from_vocabulary(vocab: DataFrame, categorical: list[str] = CATEGORICAL) -> list[StringIndexerModel]:

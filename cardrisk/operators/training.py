@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators import balancing
-from cardrisk.operators.encoding import CATEGORICAL, encoder, vocabulary
+from cardrisk.operators.encoding import CATEGORICAL, encoder, running_total, vocabulary
 
 # Random forest settings: 20 trees of depth 5 with up to 700 bins per feature.
 FOREST_TREES = 20
@@ -28,10 +28,11 @@ FOREST_SEED = 42
 FOREST_FEATURE_SUBSET = "onethird"
 # Logistic regression: at most 100 iterations, no regularisation, standardised inputs.
 LR_MAX_ITER = 100
+# A fit takes FIT_TASKS tasks, and one more for each ROWS_PER_FIT_TASK rows.
+FIT_TASKS = 16
+ROWS_PER_FIT_TASK = 100_000
 # A row is flagged as fraud when its fraud probability reaches this value.
 ALERT_THRESHOLD = 0.5
-# Resolution of the score histogram behind the AUC.
-AUC_BINS = 100_000
 
 
 def forest(weight_col: str | None = None) -> RandomForestClassifier:
@@ -67,15 +68,14 @@ def labelled_vectors(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("label", F.col("is_fraud").cast("double"))
 
 
-def spread_for_fit(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Give an iterative fit at least ``per_core`` partitions per core.
+def spread_for_fit(df: DataFrame) -> DataFrame:
+    """Deal and order the rows of an iterative fit by their ``features``.
 
-    Small inputs come out of adaptive execution in very few partitions, which would
-    leave most cores idle for every pass of the fit. Large inputs already have more
-    partitions than that and are passed through untouched.
+    MLlib samples rows by partition. With partitions that depend on nothing but the rows,
+    the same rows give the same model on every cluster.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism * per_core
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    key = F.xxhash64("features")
+    return df.repartition(FIT_TASKS + df.count() // ROWS_PER_FIT_TASK, key).sortWithinPartitions(key)
 
 
 def fit_model(
@@ -113,32 +113,32 @@ def fraud_probability(probability: str = "probability") -> Column:
 
 
 def scored(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Rows with ``prediction`` (0/1 verdict) and ``p_fraud`` (fraud probability)."""
+    """Rows with ``prediction`` (0/1 verdict), ``p_fraud`` (fraud probability) and
+    ``fraud_margin``, the classifier's unrounded score, which ranks rows whose
+    probabilities round to 0 or 1."""
     out = model.transform(rows).withColumn("p_fraud", fraud_probability())
+    out = out.withColumn("fraud_margin", fraud_probability("rawPrediction"))
     return out.withColumn("prediction", F.when(F.col("p_fraud") >= ALERT_THRESHOLD, 1.0).otherwise(0.0))
 
 
-def binned_auc(df: DataFrame, score: str, label: str, groups: list[str] | None = None, bins: int = AUC_BINS) -> DataFrame:
-    """Area under the ROC curve per group, from a histogram of scores.
+def exact_auc(df: DataFrame, score: str, label: str, groups: list[str] | None = None) -> DataFrame:
+    """Area under the ROC curve per group: the share of pairs of a positive and a negative
+    row in which the positive one has the higher score, equal scores counting half. NULL
+    for a group without both classes.
 
-    Scores are cut into ``bins`` equal bins (scores in one bin count as ties), positive
-    and negative counts per bin are combined map-side, and the curve is integrated over
-    at most ``bins`` rows per group. Exact when no bin holds two different scores.
-    NULL for a group without both classes.
+    Rows with the same score are combined first; the negatives below each score come from
+    a running total over ranges of scores, so no task holds a whole group.
     """
-    groups = groups or []
-    b = F.least(F.floor(F.col(score) * bins), F.lit(bins)).cast("int")
-    hist = df.groupBy(*groups, b.alias("_bin")).agg(
+    groups = groups or ["_all"]
+    rows = df.withColumn("_all", F.lit(1))
+    counts = rows.groupBy(*groups, F.col(score).alias("_score")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
-    w = Window.partitionBy(*groups).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("_neg").over(w), F.lit(0))
-    credit = hist.withColumn("_credit", F.col("_pos") * (below + 0.5 * F.col("_neg")))
-    agg = credit.groupBy(*groups).agg(
-        F.sum("_credit").alias("_c"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")
-    )
-    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_c") / (F.col("_p") * F.col("_n")))
-    return agg.select(*groups, auc.alias("auc"))
+    counts = running_total(counts, groups, [F.asc("_score")], F.col("_neg"), "_upto")
+    wins = F.col("_pos") * (F.col("_upto") - 0.5 * F.col("_neg"))
+    sums = counts.groupBy(*groups).agg(F.sum(wins).alias("_wins"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
+    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n")))
+    return sums.select(*(g for g in groups if g != "_all"), auc.alias("auc"))
 
 
 def confusion_metrics(df: DataFrame, label: str = "is_fraud", prediction: str = "prediction") -> DataFrame:
@@ -175,5 +175,5 @@ METRIC_COLUMNS = [
 def holdout_metrics(predictions: DataFrame) -> DataFrame:
     """Confusion metrics and AUC of scored holdout rows, as one row."""
     cm = confusion_metrics(predictions).withColumn("_k", F.lit(1))
-    auc = binned_auc(predictions, "p_fraud", "is_fraud").withColumn("_k", F.lit(1))
+    auc = exact_auc(predictions, "fraud_margin", "is_fraud").withColumn("_k", F.lit(1))
     return cm.join(auc, "_k").select(*METRIC_COLUMNS)

@@ -9,7 +9,6 @@ never saw.
 from __future__ import annotations
 
 import hashlib
-import os
 
 import numpy as np
 from pyspark import StorageLevel
@@ -25,7 +24,7 @@ from cardrisk.plans import inputs
 from cardrisk.plans.features import stand_in_prediction
 from cardrisk.plans.sql import SPLIT_ROWS, TRAINING_FEATURES
 from cardrisk.session import cut_lineage, fresh_dir, job_dir
-from cardrisk.sources.models import ModelStore
+from cardrisk.sources.models import HadoopFiles, ModelStore
 
 # Folder layout version of saved models; bump when the model's stages change.
 MODEL_LAYOUT = "v2"
@@ -278,7 +277,8 @@ def undersample_majority(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_store(spark: SparkSession, tables_dir: str) -> ModelStore:
     """The model location of one input folder, below the shared checkpoint folder."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:16]
+    folder = HadoopFiles(spark).qualified(tables_dir)
+    key = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
     return ModelStore(spark, job_dir(spark, "models", MODEL_LAYOUT, key))
 
 
@@ -312,13 +312,15 @@ def train_and_save(spark: SparkSession, tables_dir: str, store: ModelStore | Non
 
 
 def saved_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """The latest committed model for ``tables_dir``, trained first if there is none."""
-    store = model_store(spark, tables_dir)
-    model = store.load()
-    if model is None:
-        train_and_save(spark, tables_dir, store)
-        model = store.load()
-    return model
+    """The latest committed model for ``tables_dir``. Fails if none was trained."""
+    return model_store(spark, tables_dir).load()
+
+
+def trained_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The saved model, for reports that may train the first one themselves."""
+    if model_store(spark, tables_dir).latest_version() is None:
+        train_and_save(spark, tables_dir)
+    return saved_model(spark, tables_dir)
 
 
 def train_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,7 +364,7 @@ THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 def threshold_precision_recall_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of the saved model's fraud probability over the alert
     thresholds 0.05, 0.10, ..., 0.95, in one pass over the holdout."""
-    scored = training.scored(saved_model(spark, tables_dir), test_rows(spark, tables_dir))
+    scored = training.scored(trained_model(spark, tables_dir), test_rows(spark, tables_dir))
     cols = [F.count_if(F.col("is_fraud") == 1).alias("frauds")]
     for i, t in enumerate(THRESHOLDS):
         flagged = F.col("p_fraud") >= F.lit(t)
@@ -399,7 +401,7 @@ def model_backtest_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("prediction") == 1).alias("flagged"),
         F.count_if((F.col("prediction") == 1) & (F.col("is_fraud") == 1)).alias("true_pos"),
     )
-    auc = training.binned_auc(scored, "p_fraud", "is_fraud", ["month"])
+    auc = training.exact_auc(scored, "fraud_margin", "is_fraud", ["month"])
     return counts.join(auc, "month").select("month", "rows", "frauds", "flagged", "true_pos", "auc")
 
 
@@ -408,7 +410,7 @@ FEATURE_BLOCKS = ["card", "category", "merchant", "age", "distance", "amt"]
 
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much the saved forest relies on each feature block (importances sum to 1)."""
-    model = saved_model(spark, tables_dir)
+    model = trained_model(spark, tables_dir)
     sizes = [len(labels) for _, labels in encoding.model_vocabulary(model)]
     importances = model.stages[-1].featureImportances.toArray()
     bounds = np.cumsum([0, *sizes, 1, 1, 1])

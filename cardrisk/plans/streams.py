@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.plans import inputs
-from cardrisk.plans.modeling import saved_model
+from cardrisk.plans.modeling import trained_model
 from cardrisk.plans.scoring import score_batch
 from cardrisk.plans.sql import CLASSIFIED_FEED, FEED_TIME
 from cardrisk.session import fresh_dir
@@ -72,7 +72,7 @@ def stream_card_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def score_transaction_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdicts of the feed scored as a stream with the saved model."""
-    model = saved_model(spark, tables_dir)
+    model = trained_model(spark, tables_dir)
     out = fresh_dir(spark, "stream-scoring")
 
     def score(batch: DataFrame, verdicts_path: str, rejects_path: str) -> None:

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from cardrisk.sources.schemas import FEED_LINE_FIELDS
 
 # One CSV field: a quoted field (inner quotes doubled) or a run of ordinary characters.
-# The quoted branch is written as an unrolled loop so that Java's regex engine iterates
-# instead of recursing once per character on long fields.
-_FIELD = r'"[^"]*(?:""[^"]*)*"|[^,"]*'
-_WELL_FORMED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*\z"
+# No part of a field can match in two ways, so every loop keeps what it has taken (++ and
+# *+). Java's regex engine then iterates over quotes and fields instead of recursing, which
+# would overflow the stack on a line with thousands of them.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+_WELL_FORMED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _EACH_FIELD = rf",({_FIELD})"
 _BLANK = r"^\s*\z"
 _WHOLE_NUMBER = r"^[0-9]+\z"

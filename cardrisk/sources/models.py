@@ -28,6 +28,11 @@ class HadoopFiles:
     def _fs(self, path: str):
         return self._path(path).getFileSystem(self._conf)
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system and without any dependence on the working folder
+        for paths that name one."""
+        return self._fs(path).makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
@@ -40,6 +45,10 @@ class HadoopFiles:
         return [s.getPath().getName() for s in self._fs(folder).listStatus(self._path(folder))]
 
 
+class ModelNotFoundError(FileNotFoundError):
+    """There is no committed model where scoring looks for one."""
+
+
 class ModelStore:
     """Committed model versions below ``root``."""
 
@@ -65,6 +74,8 @@ class ModelStore:
         self.files.touch(f"{self._commits()}/{version}")
         return version
 
-    def load(self) -> PipelineModel | None:
+    def load(self) -> PipelineModel:
         version = self.latest_version()
-        return PipelineModel.load(self.version_path(version)) if version else None
+        if version is None:
+            raise ModelNotFoundError(f"no model has been saved below {self.root}; run a training job first")
+        return PipelineModel.load(self.version_path(version))

@@ -35,7 +35,7 @@ def test_scoring_with_the_model_stays_in_the_jvm(spark, medium, capsys):
     from cardrisk.plans import inputs
 
     rows = inputs.scoring_rows(spark, medium).where("age IS NOT NULL AND distance IS NOT NULL AND amt IS NOT NULL")
-    plan = _plan(scoring.verdicts(modeling.saved_model(spark, medium), rows), capsys)
+    plan = _plan(scoring.verdicts(modeling.trained_model(spark, medium), rows), capsys)
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert training.ALERT_THRESHOLD == 0.5
 

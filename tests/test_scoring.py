@@ -26,9 +26,9 @@ def test_every_line_is_scored_or_rejected(spark, medium):
     assert verdicts.count() == complete.count()
     # copies of one line, joined to the same cardholder record, get the same verdict
     from cardrisk.operators import training
-    from cardrisk.plans.modeling import saved_model
+    from cardrisk.plans.modeling import trained_model
 
-    scored = training.scored(saved_model(spark, medium), complete).join(
+    scored = training.scored(trained_model(spark, medium), complete).join(
         inputs.feed(spark, medium).select("feed_seq", "value"), "feed_seq"
     )
     per_copy = scored.groupBy("value", "updated_at").agg(F.count_distinct("prediction").alias("v"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.plans import inputs, scoring
-from cardrisk.plans.modeling import saved_model
+from cardrisk.plans.modeling import trained_model
 from cardrisk.sources.schemas import VERDICT_REPORT_COLUMNS
 from cardrisk.streaming import feed_stream as fs
 from tests.compare import row_multiset
@@ -73,7 +73,7 @@ def test_hourly_stream_equals_batch(spark, medium, run_dir):
 def test_scoring_stream_equals_batch(spark, medium, run_dir):
     landing = os.path.join(run_dir, "landing")
     os.makedirs(landing)
-    model = saved_model(spark, medium)
+    model = trained_model(spark, medium)
     holders = inputs.cardholders(spark, medium)
     out, ck = os.path.join(run_dir, "out"), os.path.join(run_dir, "ck")
 
