@@ -17,6 +17,12 @@ def mixed(values: np.ndarray, bits: int) -> np.ndarray:
     return ((values ^ values >> np.uint64(32)) * SPREAD >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order. Sorting beats hashing on batches of this size."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) > 0]
+
+
 def word_grams(words: pa.Array, sizes: range, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the n-grams of each word and the word they belong to, in word order.
     A space before and after the word counts as a character of it."""
@@ -53,8 +59,8 @@ def document_grams(
     document = np.repeat(np.arange(len(table.bounds) - 1), np.diff(table.bounds))
     codes = table.codes
     some = lengths[codes] > 0
-    pairs = np.unique(document[some] * len(table.words) + codes[some])
+    pairs = distinct(document[some] * len(table.words) + codes[some])
     document, codes = pairs // max(len(table.words), 1), pairs % max(len(table.words), 1)
     pairs = np.repeat(document, lengths[codes]) << bits | bucket[ranges(starts[codes], lengths[codes])]
-    pairs = np.unique(pairs)
+    pairs = distinct(pairs)
     return pairs >> bits, pairs & ((1 << bits) - 1)

@@ -10,6 +10,7 @@ Null and empty texts have no features and get the score of the intercept alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.grams import document_grams
-from cardrisk.llm.words import by_slices, word_table
+from cardrisk.llm.words import by_slices, slices, word_table
 from cardrisk.session import ship_package
 
 SIZES = range(5, 10)
@@ -50,16 +51,14 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(margin + self.intercept, -50, 50)))
 
 
-def _with_buckets(sample: DataFrame, kept: np.ndarray | None = None) -> DataFrame:
-    """``label, buckets`` with the different n-gram buckets of each text."""
+def _with_buckets(sample: DataFrame, kept: np.ndarray) -> DataFrame:
+    """``label, buckets`` with those of the kept n-gram buckets that each text has."""
     shared = sample.sparkSession.sparkContext.broadcast(kept)
 
     @by_slices
     def buckets(texts: pa.Array) -> pa.Array:
-        mask = None
-        if shared.value is not None:
-            mask = np.zeros(1 << BITS, bool)
-            mask[shared.value] = True
+        mask = np.zeros(1 << BITS, bool)
+        mask[shared.value] = True
         document, bucket = document_grams(word_table(texts), SIZES, BITS, mask)
         bounds = np.searchsorted(document, np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(bounds), pa.array(bucket.astype(np.int32)))
@@ -70,13 +69,32 @@ def _with_buckets(sample: DataFrame, kept: np.ndarray | None = None) -> DataFram
     return sample.select("label", F.arrow_udf(run, "array<int>")("text").alias("buckets"))
 
 
+def _candidates(sample: DataFrame) -> np.ndarray:
+    """N-grams of at least ``MIN_ROWS`` toxic rows that look telling beside as many clean
+    rows. Most n-grams are left out here, which keeps the rest of the fit small."""
+
+    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.column(0).to_numpy(zero_copy_only=False)
+            for a, b in slices(batch.column(1)):
+                document, bucket = document_grams(word_table(batch.column(1).slice(a, b - a)), SIZES, BITS)
+                yield pa.record_batch({"toxic": labels[a:b][document], "bucket": bucket})
+
+    toxic = F.col("label") == 1
+    toxic_rows, clean_rows = sample.agg(F.count_if(toxic), F.count_if(~toxic)).first()
+    some = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (1 << 20) * toxic_rows / max(clean_rows, 1)
+    rows = sample.where(toxic | some).select(toxic.cast("long"), "text")
+    counts = rows.mapInArrow(present, "toxic long, bucket long").groupBy("bucket")
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("rows")).where(F.col("toxic") >= MIN_ROWS)
+    ratio = F.abs(F.log((F.col("toxic") + 1) / (F.col("rows") - F.col("toxic") + 1)))
+    return counts.where(ratio > 0.7 * MIN_RATIO).select("bucket").toArrow()["bucket"].to_numpy()
+
+
 def train(sample: DataFrame, rounds: int = 100, penalty: float = 1e-3) -> ToxicityModel:
     """Fit ``text, label`` rows, label 1 for toxic. The sample must be bounded: the
     n-grams that several toxic rows have pass through the driver."""
     ship_package(sample.sparkSession)
-    present = _with_buckets(sample.where("label = 1")).select(F.explode("buckets").alias("bucket"))
-    common = present.groupBy("bucket").count().where(F.col("count") >= MIN_ROWS).select("bucket")
-    rows = _with_buckets(sample, common.toArrow()["bucket"].to_numpy()).toArrow()
+    rows = _with_buckets(sample, _candidates(sample)).toArrow()
     lists, labels = rows["buckets"].combine_chunks(), rows["label"].to_numpy() > 0
     row = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
     buckets, feature = np.unique(lists.flatten().to_numpy(), return_inverse=True)
