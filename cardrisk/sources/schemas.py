@@ -44,6 +44,15 @@ UNLABELLED_TXNS = T.StructType(
 
 CARD_TXNS = T.StructType(UNLABELLED_TXNS.fields + [T.StructField("is_fraud", T.IntegerType())])
 
+VERDICT_LOG = T.StructType(
+    [
+        T.StructField("verdict_seq", T.LongType()),
+        T.StructField("trans_num", T.StringType()),
+        T.StructField("scored_at", T.TimestampType()),
+        T.StructField("fraud_or_non_fraud", T.StringType()),
+    ]
+)
+
 TXN_FEED = T.StructType(
     [
         T.StructField("feed_seq", T.LongType()),

@@ -39,6 +39,11 @@ def read_txn_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bind(spark.read.parquet(table_path(tables_dir, "txn_feed")), schemas.TXN_FEED)
 
 
+def read_verdict_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdicts in the order in which the scoring stream wrote them."""
+    return bind(spark.read.parquet(table_path(tables_dir, "verdict_log")), schemas.VERDICT_LOG)
+
+
 def unique_transactions(txns: DataFrame) -> DataFrame:
     """One row per ``trans_num``.
 

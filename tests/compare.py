@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("card_txns", "cardholders", "txn_feed")
+TABLES = ("card_txns", "cardholders", "txn_feed", "verdict_log")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> pd.DataFrame:
