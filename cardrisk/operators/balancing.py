@@ -18,9 +18,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.linalg import DenseVector, VectorUDT
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,10 +31,6 @@ from cardrisk.session import ship_package
 IMBALANCE_THRESHOLD = 0.30
 KMEANS_MAX_ITER = 30
 KMEANS_SEED = 42
-# Upper bound on k-means centres. MLlib keeps k x width centre values on the driver; k
-# equals the minority count, which grows with the data. Beyond this bound fewer centres
-# are made (still at most the requested number).
-MAX_CLUSTERS = 1000
 SAMPLE_SEED = 42
 
 
@@ -71,7 +67,8 @@ def imbalance_decision(train: DataFrame, threshold: float = IMBALANCE_THRESHOLD)
 def class_weights(train: DataFrame) -> DataFrame:
     """(label, rows, weight) for labels 0 and 1; weight = total / (2 * rows)."""
     counts = train.groupBy(F.col("is_fraud").cast("int").alias("label")).agg(F.count(F.lit(1)).alias("rows"))
-    total = train.select(F.count(F.lit(1))).scalar()
+    # one row per label
+    total = F.sum("rows").over(Window.partitionBy())
     return counts.select("label", "rows", (total / (2 * F.col("rows"))).alias("weight"))
 
 
@@ -81,14 +78,14 @@ def with_class_weight(train: DataFrame, weight_col: str = "weight") -> DataFrame
     return train.join(F.broadcast(weights), "is_fraud")
 
 
-def kmeans_centres(encoded: DataFrame, label: int, k: int, max_clusters: int = MAX_CLUSTERS):
+def kmeans_centres(encoded: DataFrame, label: int, k: int):
     """Cluster the ``features`` of rows with ``is_fraud == label`` into at most ``k``
     centres. Returns (model or None, list of centre vectors).
 
-    k-means needs k >= 2; for k == 1 the single centre is the mean vector.
+    k-means needs k >= 2; for k == 1 the single centre is the mean vector. MLlib holds all
+    k centres on the driver, at the full width of the vectors.
     """
     rows = encoded.where(F.col("is_fraud") == label)
-    k = min(k, max_clusters)
     if k <= 1:
         mean = rows.select(Summarizer.mean(F.col("features")).alias("m")).first()["m"]
         return None, [mean]
@@ -101,18 +98,28 @@ def kmeans_centres(encoded: DataFrame, label: int, k: int, max_clusters: int = M
 def centroid_rows(spark, centres, label: int) -> DataFrame:
     """Centres as synthetic rows (is_fraud, features)."""
     schema = T.StructType([T.StructField("is_fraud", T.IntegerType()), T.StructField("features", VectorUDT())])
-    return spark.createDataFrame([(label, DenseVector(c)) for c in centres], schema)
+    return spark.createDataFrame([(label, _sparse(c)) for c in centres], schema)
 
 
-def centroid_balanced(encoded: DataFrame, decision_row, max_clusters: int = MAX_CLUSTERS) -> DataFrame:
+def _sparse(centre) -> SparseVector:
+    """Most one-hot slots of a centre are empty."""
+    values = np.asarray(centre)
+    filled = np.flatnonzero(values)
+    return SparseVector(len(values), filled, values[filled])
+
+
+def centroid_balanced(encoded: DataFrame, decision_row) -> DataFrame:
     """Keep the other class's rows; replace the reduced class by its k-means centres.
+    Balanced classes stay as they are.
 
     Real rows go first in the union, so the ``features`` column keeps the assembler's
     slot metadata, which tells the forest which slots are one-hot.
     """
+    if not decision_row["is_imbalanced"]:
+        return encoded.select("is_fraud", "features")
     label = int(decision_row["label_to_reduce"])
     k = int(decision_row["num_clusters"])
-    _, centres = kmeans_centres(encoded, label, k, max_clusters)
+    _, centres = kmeans_centres(encoded, label, k)
     kept = encoded.where(F.col("is_fraud") == 1 - label).select("is_fraud", "features")
     return kept.unionByName(centroid_rows(encoded.sparkSession, centres, label))
 
@@ -168,13 +175,15 @@ def nearest_rows(
 
 
 def undersampled(train: DataFrame, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Every fraud row and each genuine row kept with probability n1 / n0.
+    """Every fraud row and each genuine row kept with probability n1 / n0, on its own.
 
-    The draw is a hash of the seed and the row's id and features, so it is the same on
-    every rerun and on any partitioning.
+    The draw is a hash of the seed, the row and its number among equal rows, so it is the
+    same on every rerun and on any partitioning.
     """
-    n1 = train.where(F.col("is_fraud") == 1).select(F.count(F.lit(1))).scalar()
-    n0 = train.where(F.col("is_fraud") == 0).select(F.count(F.lit(1))).scalar()
-    u = (F.pmod(F.xxhash64(F.lit(seed), F.col("trans_num"), F.col("cardNum")), F.lit(1 << 30)) / F.lit(float(1 << 30)))
-    keep = (F.col("is_fraud") == 1) | ((F.col("is_fraud") == 0) & (u < n1 / n0))
-    return train.where(keep)
+    n0, n1 = train.agg(F.count_if(F.col("is_fraud") == 0), F.count_if(F.col("is_fraud") == 1)).first()
+    values = F.xxhash64(*train.columns)
+    copy = F.row_number().over(Window.partitionBy("trans_num", values).orderBy("trans_num"))
+    numbered = train.withColumn("_copy", copy)
+    draw = F.pmod(F.xxhash64(F.lit(seed), values, F.col("_copy")), F.lit(1 << 30)) / float(1 << 30)
+    keep = (F.col("is_fraud") == 1) | ((F.col("is_fraud") == 0) & (draw < n1 / max(n0, 1)))
+    return numbered.where(keep).drop("_copy")

@@ -221,15 +221,19 @@ def _encoded_train(spark: SparkSession, tables_dir: str):
 
 def kmeans_majority_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means centres of the majority class's training vectors (k = minority rows):
-    per centre its members and its age, distance and amount coordinates."""
+    per centre its members and its age, distance and amount coordinates. Balanced
+    classes have nothing to reduce and give no centres."""
+    columns = "cluster int, age double, distance double, amt double, nonzero_slots int"
     train, enc, encoded = _encoded_train(spark, tables_dir)
     decision = balancing.imbalance_decision(train).first()
-    label, k = int(decision["label_to_reduce"]), max(int(decision["num_clusters"]), 1)
+    if not decision["is_imbalanced"]:
+        return spark.createDataFrame([], columns.replace("cluster int", "cluster int, members long"))
+    label, k = int(decision["label_to_reduce"]), int(decision["num_clusters"])
     model, centres = balancing.kmeans_centres(encoded, label, k)
     width = len(centres[0])
     table = spark.createDataFrame(
         [(i, float(c[width - 3]), float(c[width - 2]), float(c[width - 1]), int(np.count_nonzero(c))) for i, c in enumerate(centres)],
-        "cluster int, age double, distance double, amt double, nonzero_slots int",
+        columns,
     )
     if model is None:
         members = encoded.where(F.col("is_fraud") == label).agg(F.count(F.lit(1)).alias("members")).withColumn("cluster", F.lit(0))
@@ -257,7 +261,9 @@ def nearest_row_balancing(spark: SparkSession, tables_dir: str) -> DataFrame:
     trans_num, label and where it came from."""
     train, enc, encoded = _encoded_train(spark, tables_dir)
     decision = balancing.imbalance_decision(train).first()
-    label, k = int(decision["label_to_reduce"]), max(int(decision["num_clusters"]), 1)
+    if not decision["is_imbalanced"]:
+        return train.select("trans_num", F.col("is_fraud").cast("int").alias("label"), F.lit("kept").alias("source"))
+    label, k = int(decision["label_to_reduce"]), int(decision["num_clusters"])
     model, _ = balancing.kmeans_centres(encoded, label, k)
     sizes = [len(labels) for _, labels in encoding.model_vocabulary(enc)]
     chosen = balancing.nearest_rows(encoded, model, label, sizes).withColumn("source", F.lit("nearest"))

@@ -65,9 +65,9 @@ def stream_card_spend_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_card_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards with three or more transactions in one fixed ten-minute window."""
-    table = _changelog(spark, tables_dir, "stream-velocity", fs.velocity_updates)
-    windows = fs.current_table(spark, table, ["cc_num", "window_start"], fs.VELOCITY_SCHEMA)
-    return fs.velocity_alerts(windows).select("cc_num", "window_start", "txns", "amount")
+    table = _changelog(spark, tables_dir, "stream-velocity", fs.velocity_alerts)
+    alerts = fs.current_table(spark, table, ["cc_num", "window_start"], fs.VELOCITY_SCHEMA)
+    return alerts.select("cc_num", "window_start", "txns", "amount")
 
 
 def score_transaction_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

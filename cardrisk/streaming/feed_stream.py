@@ -156,21 +156,19 @@ VELOCITY_WINDOW = "10 minutes"
 VELOCITY_MIN_TXNS = 3
 
 
-def velocity_updates(lines: DataFrame) -> DataFrame:
-    """Per card and fixed ten-minute event-time window: running count and amount."""
+def velocity_alerts(lines: DataFrame) -> DataFrame:
+    """Per card and fixed ten-minute event-time window with enough transactions for an
+    alert: running count and amount."""
     timed = lines.withColumn("event_time", event_time()).where(F.col("event_time").isNotNull())
-    return timed.groupBy("cc_num", F.window("event_time", VELOCITY_WINDOW).start.alias("window_start")).agg(
+    windows = timed.groupBy("cc_num", F.window("event_time", VELOCITY_WINDOW).start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("txns"), F.sum("amt").alias("amount")
     )
+    return windows.where(F.col("txns") >= VELOCITY_MIN_TXNS)
 
 
 VELOCITY_SCHEMA = "cc_num bigint, window_start timestamp_ntz, txns bigint, amount double"
 
 
-def velocity_alerts(windows: DataFrame) -> DataFrame:
-    return windows.where(F.col("txns") >= VELOCITY_MIN_TXNS)
-
-
 def start_scoring(
     feed: DataFrame,
     score: Callable[[DataFrame, str, str], None],

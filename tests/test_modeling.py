@@ -1,4 +1,5 @@
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from cardrisk.operators import balancing, encoding
 from cardrisk.plans import modeling
@@ -90,3 +91,29 @@ def test_centroid_set_keeps_fraud_rows(spark, medium):
     n1 = modeling.train_rows(spark, medium).where("is_fraud = 1").count()
     assert got[1] == n1
     assert 1 <= got[0] <= decision.num_clusters
+
+
+def vectors(spark, genuine, fraud):
+    """Rows of both classes with distinct two-slot vectors."""
+    rows = [(label, Vectors.dense([float(i), float(i * i % 97)])) for label, n in ((0, genuine), (1, fraud)) for i in range(n)]
+    return spark.createDataFrame(rows, ["is_fraud", "features"])
+
+
+def test_as_many_centres_as_minority_rows_beyond_a_thousand(spark):
+    rows = vectors(spark, 2900, 1100)
+    decision = balancing.imbalance_decision(rows).first()
+    sizes = {r.is_fraud: r["count"] for r in balancing.centroid_balanced(rows, decision).groupBy("is_fraud").count().collect()}
+    assert decision["num_clusters"] == sizes[1] == 1100
+    assert 1050 <= sizes[0] <= 1100
+
+
+def test_balanced_classes_stay_as_they_are(spark):
+    rows = vectors(spark, 50, 50)
+    balanced = balancing.centroid_balanced(rows, balancing.imbalance_decision(rows).first())
+    assert balanced.groupBy("is_fraud").count().where("count = 50").count() == 2
+
+
+def test_undersampling_draws_for_each_repeated_row(spark):
+    train = spark.createDataFrame([("same", 0, 1.0)] * 4000 + [("f", 1, 1.0)] * 1000, "trans_num string, is_fraud int, amt double")
+    sizes = {r.is_fraud: r["count"] for r in balancing.undersampled(train).groupBy("is_fraud").count().collect()}
+    assert sizes[1] == 1000 and 850 < sizes[0] < 1150
