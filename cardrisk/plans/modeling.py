@@ -33,10 +33,15 @@ MODEL_LAYOUT = "v2"
 # ----------------------------------------------------------------------------- rows
 
 
-def split_rows(spark: SparkSession, tables_dir: str, history: DataFrame | None = None) -> DataFrame:
-    """Complete labelled training-feature rows with ``bucket`` and ``split``."""
+def split_rows(
+    spark: SparkSession, tables_dir: str, history: DataFrame | None = None, holders: DataFrame | None = None
+) -> DataFrame:
+    """Complete labelled training-feature rows with ``bucket`` and ``split``, from the
+    given inputs or else from the tables."""
     hist = history if history is not None else inputs.history(spark, tables_dir)
-    rows = feats.training_features_with_time(hist, inputs.cardholders(spark, tables_dir))
+    rows = feats.training_features_with_time(
+        hist, holders if holders is not None else inputs.cardholders(spark, tables_dir)
+    )
     return encoding.with_split(encoding.complete_labelled(rows))
 
 
@@ -288,14 +293,14 @@ def model_store(spark: SparkSession, tables_dir: str) -> ModelStore:
     return ModelStore(spark, job_dir(spark, "models", MODEL_LAYOUT, key))
 
 
-def fit_and_evaluate(spark, tables_dir, history=None, strategy="weight", classifier="forest"):
+def fit_and_evaluate(spark, tables_dir, history=None, strategy="weight", classifier="forest", holders=None):
     """Fit on training rows and measure on the holdout; return (model, metrics).
 
     The split rows feed the vocabulary, the weights, the fit and the holdout scoring, so
     they are kept in memory for the job (a lost executor recomputes its share) and
     released once the one-row metrics table is written.
     """
-    rows = split_rows(spark, tables_dir, history).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = split_rows(spark, tables_dir, history, holders).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = training.fit_model(rows.where(F.col("split") == "train"), strategy, classifier)
         predictions = training.scored(model, rows.where(F.col("split") == "test"))
@@ -306,11 +311,13 @@ def fit_and_evaluate(spark, tables_dir, history=None, strategy="weight", classif
     return model, spark.read.parquet(path)
 
 
-def train_and_save(spark: SparkSession, tables_dir: str, store: ModelStore | None = None, history=None) -> DataFrame:
+def train_and_save(
+    spark: SparkSession, tables_dir: str, store: ModelStore | None = None, history=None, holders=None
+) -> DataFrame:
     """Fit the fraud model, save encoder and classifier together as a new committed
     version (only after the fit succeeded), and keep the holdout metrics with it."""
     store = store or model_store(spark, tables_dir)
-    model, metrics = fit_and_evaluate(spark, tables_dir, history)
+    model, metrics = fit_and_evaluate(spark, tables_dir, history, holders=holders)
     version = store.save(model)
     path = f"{store.root}/metrics/{version}"
     metrics.write.parquet(path)

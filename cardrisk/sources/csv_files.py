@@ -29,10 +29,15 @@ def write_headered_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
 
 
 def read_headered_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headered CSV folder, binding ``schema``'s columns by header name."""
+    """Read a headered CSV folder, binding ``schema``'s columns by header name.
+
+    A quoted value may hold line breaks, so Spark reads each file in one task: deliver
+    large tables as many files.
+    """
     raw = (
         spark.read.options(**_OPTIONS)
         .option("inferSchema", "false")
+        .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
