@@ -15,97 +15,79 @@ Nulls in a dimension come before all other values; a null text has no bytes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.session import cut_lineage
 
+DIMENSIONS = ["length", "source", "lang"]
 BINS = 4096
 #: Parts of a shard that are numbered separately.
 CHUNKS = 1024
 
 
-@dataclass
-class Part:
-    """A leaf with its number of shards, or an inner node with two parts: the first has
-    the rows below the bin, and those in the bin whose hash is below the bound."""
-
-    number: int
-    shards: int
-    place: Column | None = None
-    bin: int = 0
-    bound: int = 0
-    below: Part | None = None
-    above: Part | None = None
-
-    def assigned(self) -> Column:
-        """The number of the leaf that holds a row."""
-        if self.place is None:
-            return F.lit(self.number)
-        first = (self.place < self.bin) | ((self.place == self.bin) & (F.col("hash") < self.bound))
-        return F.when(first, self.below.assigned()).otherwise(self.above.assigned())
-
-    def leaves(self) -> list[Part]:
-        return [self] if self.place is None else self.below.leaves() + self.above.leaves()
-
-
-def _bin(dimension: str, low: float, high: float) -> Column:
-    return F.floor((F.col(dimension) - low) / max(high - low, 1e-300) * (BINS - 1)).cast("int")
-
-
-def _per_part(parts: list[Part], values: dict[int, Column | int]) -> Column:
-    """A column with one value per part."""
-    column = F.lit(None)
-    for part in parts:
-        column = F.when(F.col("part") == part.number, values[part.number]).otherwise(column)
-    return column
-
-
-def _nearest(rows: DataFrame, key: str, goals: Column, past: bool) -> dict[int, tuple[int, int]]:
-    """For each part the bin that reaches its goal, or with ``past`` the bound that comes
-    nearest to it, and the bytes before."""
-    sums = rows.groupBy("part", key).agg(F.sum("size").alias("size"))
-    order = Window.partitionBy("part").orderBy(key)
-    sums = sums.withColumn("until", F.sum("size").over(order)).withColumn("goal", goals)
-    before = F.col("until") - F.col("size")
-    if past:
-        best = F.min_by(F.struct(key, before), F.abs(before - F.col("goal")))
-        after = sums.withColumn(key, F.col(key) + 1).withColumn("until", F.col("until") + F.col("size"))
-        found = sums.union(after)
-    else:
-        best, found = F.min(F.struct(key, before)), sums.where(F.col("until") >= F.col("goal"))
-    found = found.groupBy("part").agg(best.alias("best"))
-    return {r.part: (r.best[0], r.best[1]) for r in found.collect()}
-
-
-def grow(rows: DataFrame, dimensions: list[str], shards: int) -> Part:
-    """The tree over ``size, hash`` and the dimensions, a level at a time."""
-    root, made = Part(0, shards), 1
-    while parts := [p for p in root.leaves() if p.shards > 1]:
-        placed = rows.withColumn("part", root.assigned())
-        spans = [F.struct(F.min(d), F.max(d)).alias(d) for d in dimensions]
-        found = placed.groupBy("part").agg(F.sum("size").alias("size"), *spans).collect()
-        extent = {r.part: r for r in found}
-        places, goals = {}, {}
-        for part in parts:
-            row = extent.get(part.number)
-            widest = max(dimensions, key=lambda d: row[d][1] - row[d][0]) if row else dimensions[0]
-            places[part.number] = _bin(widest, *(row[widest] if row else (0.0, 0.0)))
-            goals[part.number] = row.size * (part.shards // 2) // part.shards if row else 0
-        open_rows = placed.where(F.col("part").isin([p.number for p in parts]))
-        open_rows = open_rows.withColumn("bin", _per_part(parts, places))
-        bins = _nearest(open_rows, "bin", _per_part(parts, goals), past=False)
-        edge = {p.number: bins.get(p.number, (0, 0)) for p in parts}
-        rest = {n: goals[n] - before for n, (_, before) in edge.items()}
-        inside = open_rows.where(F.col("bin") == _per_part(parts, {n: b for n, (b, _) in edge.items()}))
-        bounds = _nearest(inside, "hash", _per_part(parts, rest), past=True)
-        for part in parts:
-            part.bin, part.bound = edge[part.number][0], bounds.get(part.number, (0, 0))[0]
-            part.below, part.above = Part(made, part.shards // 2), Part(made + 1, part.shards - part.shards // 2)
-            part.place, made = places[part.number], made + 2
-    return root
+def _reached(rows: DataFrame, key: str) -> dict[int, tuple[int, int]]:
+    """For each part the first value of ``key`` at which its ``goal`` of bytes is reached,
+    and the bytes before it."""
+    sums = rows.groupBy("part", "goal", key).agg(F.sum("size").alias("size"))
+    upto = F.sum("size").over(Window.partitionBy("part").orderBy(key))
+    sums = sums.withColumn("upto", upto).where(F.col("upto") >= F.col("goal"))
+    first = F.min(F.struct(key, F.col("upto") - F.col("size"), "size")).alias("first")
+    return {r.part: tuple(r.first) for r in sums.groupBy("part").agg(first).collect()}
+
+
+def _halves(rows: DataFrame, parts: dict[int, int]) -> list[tuple]:
+    """How to split the parts that hold several shards: ``part, dimension, low, span, bin,
+    bound``. The rows below the bin go first, and those in it whose hash is below the
+    bound."""
+    spark, width = rows.sparkSession, len(DIMENSIONS)
+    spans = [F.struct(F.min(d), F.max(d)).alias(d) for d in DIMENSIONS]
+    plans = {}
+    for row in rows.groupBy("part").agg(F.sum("size").alias("size"), *spans).collect():
+        shards = parts[row.part]
+        if shards > 1:
+            widest = max(range(width), key=lambda d: row[DIMENSIONS[d]][1] - row[DIMENSIONS[d]][0])
+            low, high = row[DIMENSIONS[widest]]
+            plans[row.part] = (widest, low, max(high - low, 1e-300), row.size * (shards // 2) // shards)
+    if not plans:
+        return []
+    table = spark.createDataFrame([(p, *plan) for p, plan in plans.items()], "part int, dimension int, low double, span double, goal long")
+    binned = rows.join(F.broadcast(table), "part").withColumn("bin", _bin())
+    bins = _reached(binned, "bin")
+    rest = [(p, bins[p][0], goal - bins[p][1]) for p, (*_, goal) in plans.items()]
+    edge = F.broadcast(spark.createDataFrame(rest, "part int, bin int, goal long"))
+    bounds = _reached(binned.drop("goal").join(edge, ["part", "bin"]), "hash")
+    splits = []
+    for part, _, goal in rest:
+        hashed, before, size = bounds[part]
+        splits.append((part, *plans[part][:3], bins[part][0], hashed + (goal - before > size / 2)))
+    return splits
+
+
+def _bin() -> Column:
+    place = (F.get(F.array(*DIMENSIONS), F.col("dimension")) - F.col("low")) / F.col("span")
+    return F.floor(place * (BINS - 1)).cast("int")
+
+
+def _placed(rows: DataFrame, shards: int) -> DataFrame:
+    """``rows`` with their ``shard``. The splits of each level are data and not code, so
+    Spark compiles one plan for all levels."""
+    spark, order, parts = rows.sparkSession, [0], {0: shards}
+    rows = cut_lineage(rows.withColumn("part", F.lit(0)))
+    while splits := _halves(rows, parts):
+        table = []
+        for split in splits:
+            part, low = split[0], len(parts)
+            parts |= {low: parts[part] // 2, low + 1: parts[part] - parts[part] // 2}
+            order[order.index(part) : order.index(part) + 1] = [low, low + 1]
+            table.append((*split, low))
+        kind = "part int, dimension int, low double, span double, edge int, bound int, below int"
+        joined = rows.join(F.broadcast(spark.createDataFrame(table, kind)), "part", "left")
+        first = (_bin() < F.col("edge")) | ((_bin() == F.col("edge")) & (F.col("hash") < F.col("bound")))
+        part = F.when(F.col("below").isNull(), F.col("part")).otherwise(F.col("below") + F.when(first, 0).otherwise(1))
+        rows = cut_lineage(joined.select(*(part.alias(c) if c == "part" else c for c in rows.columns)))
+    numbers = spark.createDataFrame([(p, i) for i, p in enumerate(order)], "part int, shard int")
+    return rows.join(F.broadcast(numbers), "part")
 
 
 def kd_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -124,11 +106,7 @@ def kd_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str =
         *(hashed(c).alias(c) for c in ("source", "lang")),
         F.pmod(F.xxhash64(doc_id), F.lit(1 << 20)).cast("int").alias("hash"),
     )
-    rows = cut_lineage(rows)
-    tree = grow(rows, ["length", "source", "lang"], shards)
-    numbers = {leaf.number: i for i, leaf in enumerate(tree.leaves())}
-    placed = rows.withColumn("part", tree.assigned())
-    placed = placed.withColumn("shard", _per_part(tree.leaves(), numbers)).withColumn("chunk", F.col("hash") % CHUNKS)
+    placed = _placed(rows, shards).withColumn("chunk", F.col("hash") % CHUNKS)
     chunks = placed.groupBy("shard", "chunk").agg(F.count("*").alias("rows"))
     earlier = F.sum("rows").over(Window.partitionBy("shard").orderBy("chunk")) - F.col("rows")
     within = F.row_number().over(Window.partitionBy("shard", "chunk").orderBy("doc_id", "text_crc32", "size")) - 1
