@@ -23,9 +23,12 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) > 0]
 
 
-def word_grams(words: pa.Array, sizes: range, bits: int) -> tuple[np.ndarray, np.ndarray]:
+def word_grams(
+    words: pa.Array, sizes: range, bits: int, kept: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the n-grams of each word and the word they belong to, in word order.
-    A space before and after the word counts as a character of it."""
+    A space before and after the word counts as a character of it. ``kept`` marks the
+    buckets of interest."""
     text = f" {' '.join(words.to_pylist())} "
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     space = points == 32
@@ -38,7 +41,11 @@ def word_grams(words: pa.Array, sizes: range, bits: int) -> tuple[np.ndarray, np
             inside = before[size - 2 : len(points) - 1] == before[: len(rolling)]
             inside &= ~(space[: len(rolling)] & space[size - 1 :] & (size == 2))
             at = np.flatnonzero(inside)
-            buckets.append(mixed(rolling[at] + np.uint64(size), bits))
+            bucket = mixed(rolling[at] + np.uint64(size), bits)
+            if kept is not None:
+                wanted = kept[bucket]
+                at, bucket = at[wanted], bucket[wanted]
+            buckets.append(bucket)
             owners.append(before[at] - 1)
     bucket, owner = np.concatenate(buckets), np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
@@ -48,12 +55,8 @@ def word_grams(words: pa.Array, sizes: range, bits: int) -> tuple[np.ndarray, np
 def document_grams(
     table: WordTable, sizes: range, bits: int, kept: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The different n-gram buckets of each document: document numbers and buckets.
-    ``kept`` marks the buckets of interest."""
-    bucket, owner = word_grams(pc.utf8_lower(table.words), sizes, bits)
-    if kept is not None:
-        wanted = kept[bucket]
-        bucket, owner = bucket[wanted], owner[wanted]
+    """The different n-gram buckets of each document: document numbers and buckets."""
+    bucket, owner = word_grams(pc.utf8_lower(table.words), sizes, bits, kept)
     lengths = np.bincount(owner, minlength=len(table.words))
     starts = np.cumsum(lengths) - lengths
     document = np.repeat(np.arange(len(table.bounds) - 1), np.diff(table.bounds))
