@@ -15,7 +15,7 @@ Nulls in a dimension come before all other values; a null text has no bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardrisk.session import cut_lineage
@@ -26,6 +26,18 @@ BINS = 4096
 CHUNKS = 1024
 
 
+def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows of numbers as a local table, which no executor has to compute."""
+
+    def literal(value: float) -> str:
+        return f"{value!r}D" if isinstance(value, float) else str(int(value))
+
+    values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
+    columns = [column.split(" ") for column in schema.split(", ")]
+    table = spark.sql(f"SELECT * FROM VALUES {values}").toDF(*(name for name, _ in columns))
+    return table.select(*(F.col(name).cast(kind) for name, kind in columns))
+
+
 def _reached(rows: DataFrame, key: str) -> dict[int, tuple[int, int]]:
     """For each part the first value of ``key`` at which its ``goal`` of bytes is reached,
     and the bytes before it."""
@@ -51,11 +63,11 @@ def _halves(rows: DataFrame, parts: dict[int, int]) -> list[tuple]:
             plans[row.part] = (widest, low, max(high - low, 1e-300), row.size * (shards // 2) // shards)
     if not plans:
         return []
-    table = spark.createDataFrame([(p, *plan) for p, plan in plans.items()], "part int, dimension int, low double, span double, goal long")
+    table = _table(spark, [(p, *plan) for p, plan in plans.items()], "part int, dimension int, low double, span double, goal long")
     binned = rows.join(F.broadcast(table), "part").withColumn("bin", _bin())
     bins = _reached(binned, "bin")
     rest = [(p, bins[p][0], goal - bins[p][1]) for p, (*_, goal) in plans.items()]
-    edge = F.broadcast(spark.createDataFrame(rest, "part int, bin int, goal long"))
+    edge = F.broadcast(_table(spark, rest, "part int, bin int, goal long"))
     bounds = _reached(binned.drop("goal").join(edge, ["part", "bin"]), "hash")
     splits = []
     for part, _, goal in rest:
@@ -82,11 +94,11 @@ def _placed(rows: DataFrame, shards: int) -> DataFrame:
             order[order.index(part) : order.index(part) + 1] = [low, low + 1]
             table.append((*split, low))
         kind = "part int, dimension int, low double, span double, edge int, bound int, below int"
-        joined = rows.join(F.broadcast(spark.createDataFrame(table, kind)), "part", "left")
+        joined = rows.join(F.broadcast(_table(spark, table, kind)), "part", "left")
         first = (_bin() < F.col("edge")) | ((_bin() == F.col("edge")) & (F.col("hash") < F.col("bound")))
         part = F.when(F.col("below").isNull(), F.col("part")).otherwise(F.col("below") + F.when(first, 0).otherwise(1))
         rows = cut_lineage(joined.select(*(part.alias(c) if c == "part" else c for c in rows.columns)))
-    numbers = spark.createDataFrame([(p, i) for i, p in enumerate(order)], "part int, shard int")
+    numbers = _table(spark, [(p, i) for i, p in enumerate(order)], "part int, shard int")
     return rows.join(F.broadcast(numbers), "part")
 
 
