@@ -29,10 +29,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicate documents the one with the smallest id stays."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Of each group of near-duplicate documents the one with the smallest id stays.
+
+    Rows count by their place in the files that ``docs`` is read from, so of repeated rows
+    with one id one stays, and rows without id are grouped like all others; they stay only
+    where no row of their group has an id.
+    """
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *place)
+    groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), doc_id="key")
+    first = groups.where("doc_id = component_id").select("doc_id.file", "doc_id.row").toDF("_file", "_row")
+    placed = docs.select("*", place[0].alias("_file"), place[1].alias("_row"))
+    return placed.join(first, ["_file", "_row"], "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
