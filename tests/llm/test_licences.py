@@ -38,5 +38,30 @@ def test_notices_are_found_whole_wrapped_and_edited(spark):
             assert n.likeness >= LIKENESS
 
 
+def test_like_notices_of_other_licences_are_told_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by"
+    gnu += " the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    expected = {
+        "This program is free software; " + gnu.format("", "2"): ["GPL-2.0"],
+        "This program is free software: " + gnu.format("", "3"): ["GPL-3.0"],
+        "This library is free software; " + gnu.format("Lesser", "2.1"): ["LGPL-2.1"],
+        "This program is free software: " + gnu.format("Affero", "3"): ["AGPL-3.0"],
+        "This program is free software: " + gnu.format("", "9"): [],
+        "Licensed under the Apache License, Version 1.1": ["Apache-1.1"],
+        "Licensed under the Apache License, Version 7.0": [],
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": ["CC-BY-3.0"],
+        "This work is licensed under the Creative Commons Attribution-Share Alike 2.5 License": ["CC-BY-SA-2.5"],
+        "Licensed under CC BY-NC-ND 2.0": ["CC-BY-NC-ND-2.0"],
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,"
+        " use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any"
+        " purpose, commercial or non-commercial, and by any means.": ["Unlicense"],
+        "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to this"
+        " work.": ["CC0-1.0"],
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {row.text: [n.licence for n in row.notices] for row in with_notices(docs).collect()}
+    assert found == expected
+
+
 def test_an_empty_table(spark):
     assert with_notices(spark.createDataFrame([], "doc_id long, text string")).collect() == []
