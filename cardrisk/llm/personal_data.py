@@ -114,19 +114,20 @@ def format_spans(text: Column) -> Column:
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """``doc, start, end, value, rank, pattern`` of matches and of other identifiers,
-    whose rank is null, where two words without digits come before."""
+    whose rank is null. The pattern is null unless two words without digits come before."""
     other = _matches(F.col("text"), TOKEN, -1)
     each = docs.select("doc", "text", F.explode(F.concat("found", other)).alias("m"))
     length = F.least("m.start", F.lit(CONTEXT_LENGTH))
     left = F.lower(F.substring(F.col("text"), F.col("m.start") - length + 1, length))
     words = F.concat_ws(" ", F.regexp_extract(left, CONTEXT, 1), F.regexp_extract(left, CONTEXT, 2))
-    each = each.select("doc", "m.start", "m.end", "m.value", F.nullif("m.rank", F.lit(-1)).alias("rank"), words.alias("pattern"))
-    return each.where("length(pattern) > 1 and not pattern rlike '[0-9]'")
+    each = each.select("doc", "m.start", "m.end", "m.value", F.nullif("m.rank", F.lit(-1)).alias("rank"), words.alias("words"))
+    pattern = F.when(F.expr("length(words) > 1 and not words rlike '[0-9]'"), F.col("words"))
+    return each.withColumn("pattern", pattern).drop("words")
 
 
 def _found_by_context(occurrences: DataFrame) -> DataFrame:
     """``value, rank`` of identifiers under trusted patterns."""
-    links = occurrences.groupBy("pattern", "value").agg(F.max("rank").alias("seed"))
+    links = occurrences.where("pattern is not null").groupBy("pattern", "value").agg(F.max("rank").alias("seed"))
     links = cut_lineage(links)
     known = links.where("seed is not null").groupBy("value").agg(F.max("seed").alias("rank"))
     kinds = range(len(FORMATS))

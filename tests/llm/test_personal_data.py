@@ -58,6 +58,15 @@ def test_contexts_find_unseen_identifiers(spark):
     assert not any(added.values())
 
 
+def test_identifiers_are_marked_wherever_they_occur(spark):
+    # Made-up account lines, as above.
+    texts = [f"please call my number +1 (555) 010-{1000 + i}" for i in range(8)] + ["but my number 555-0199-x is new"]
+    texts += ["555-0199-x", "Call 555-0199-x", "line 2: 555-0199-x or 555-0199-x"]
+    found = with_personal_data(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    starts = {r.doc_id: [s.start for s in r.spans if s.value == "555-0199-x"] for r in found}
+    assert [starts[i] for i in range(8, 12)] == [[14], [0], [5], [8, 22]]
+
+
 def test_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert with_personal_data(docs).collect() == []
