@@ -1,13 +1,16 @@
 """Repeated and nearly repeated lines across documents, of which one occurrence stays.
 
-Each line is normalised (lower case, words only) and gets a SimHash of its word pairs.
-Two fingerprints that differ in at most ``MAX_BITS`` bits agree in at least two of
-``BLOCKS`` blocks, so lines are joined on every pair of blocks; an edit similarity of at
-least ``SIMILARITY`` confirms a candidate. Lines under ``MIN_WORDS`` words, such as
-headings and blank lines, repeat by chance and stay.
-
-Lines under one key are compared with the first of them, and those unlike it again with
-the first of the rest, so a key shared by many near copies costs one comparison each.
+Each line is normalised (lower case, words only). Lines meet under ``KEYS`` keys, each made
+of the smallest of its word pairs under ``KEY_HASHES`` hash functions, so the more pairs two
+lines share, the surer they meet. Pairs of lines whose SimHash fingerprints differ in more
+than ``FAR_BITS`` bits are dropped, and an edit similarity of at least ``SIMILARITY``
+confirms the others. Lines under ``MIN_WORDS`` words, such as headings and blank lines,
+repeat by chance and stay.
+
+Under one key a few lines are all compared with each other. Of many, some are compared with
+all others, then those found like them with the lines still unmatched, and so on, so a line
+leaves only after all lines that could link to it were tried, and a key shared by many near
+copies costs about one comparison each.
 
 Documents stay, also when no line of theirs does; their text is then empty. Null texts
 stay null. Rows with the same id count as one document, and rows without id are left as
@@ -17,13 +20,12 @@ they are.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.llm.graph import connected_groups
@@ -31,12 +33,18 @@ from cardrisk.llm.grams import SPREAD
 from cardrisk.llm.words import slices, word_table
 from cardrisk.session import cut_lineage, ship_package
 
-BLOCKS = 4
-MAX_BITS = 2
+KEYS = 24
+KEY_HASHES = 3
+FAR_BITS = 28
+#: Lines under one key that are all compared with each other at once.
+FEW = 128
+#: The most lines under one key that are compared with all others in one round.
+MANY = 256
 SIMILARITY = 0.8
 MIN_WORDS = 5
 #: All characters of a line that are not part of its words.
 NOT_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+_FACTORS = np.random.default_rng(7).integers(1 << 63, size=(KEYS, KEY_HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Bit i of a byte as a one in the i-th byte of a counter.
 _SPREAD_BITS = np.array([sum((b >> i & 1) << 8 * i for i in range(8)) for b in range(256)], np.uint64)
 
@@ -55,9 +63,21 @@ def majority_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return result.view(np.int64)[:, 0]
 
 
-def line_prints(texts: pa.Array) -> tuple[np.ndarray, ...]:
+def line_keys(pairs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The keys of each run of word pairs, a row for each of ``KEYS``."""
+    keys = np.empty((KEYS, len(starts)), np.uint64)
+    for number, factors in enumerate(_FACTORS):
+        key = np.full(len(starts), number + 1, np.uint64)
+        for factor in factors:
+            key = (key ^ np.minimum.reduceat(pairs * factor, starts)) * SPREAD
+            key ^= key >> np.uint64(29)
+        keys[number] = key
+    return keys.view(np.int64)
+
+
+def _line_pairs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """For each line with enough words: its document, its number there, a hash of its
-    normalised text, and its fingerprint."""
+    normalised text, and where its word pairs start in the last array, which has them."""
     lists = pc.split_pattern(texts, "\n")
     bounds = lists.offsets.to_numpy()
     table = word_table(lists.values)
@@ -71,7 +91,7 @@ def line_prints(texts: pa.Array) -> tuple[np.ndarray, ...]:
     line, words = line[enough[line]], words[enough[line]]
     if not len(line):
         none = np.zeros(0, np.int64)
-        return none, none, none, none
+        return none, none, none, none, none.view(np.uint64)
     starts = np.flatnonzero(np.diff(line, prepend=-1))
     before = np.roll(words, 1)
     before[starts] = 0
@@ -82,7 +102,14 @@ def line_prints(texts: pa.Array) -> tuple[np.ndarray, ...]:
     ordered = (ordered ^ ordered >> np.uint64(29)) * SPREAD
     whole = np.add.reduceat(ordered, starts).view(np.int64)
     document = np.searchsorted(bounds, line[starts], side="right") - 1
-    return document, line[starts] - bounds[document], whole, majority_bits(pairs, starts)
+    return document, line[starts] - bounds[document], whole, starts, pairs
+
+
+def line_prints(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """For each line with enough words: its document, its number there, a hash of its
+    normalised text, and its fingerprint."""
+    document, number, whole, starts, pairs = _line_pairs(texts)
+    return document, number, whole, majority_bits(pairs, starts) if len(starts) else starts
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -101,17 +128,21 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"doc {kind}, line long, whole long, fingerprint long")
 
 
-def _shared_keys(lines: DataFrame) -> DataFrame:
-    """``key, whole`` for keys that several lines have."""
-    width = 64 // BLOCKS
-    blocks = [F.shiftrightunsigned("fingerprint", i * width).bitwiseAND((1 << width) - 1) for i in range(BLOCKS)]
-    keys = [
-        F.shiftleft(blocks[a], width).bitwiseOR(blocks[b]).bitwiseOR(F.lit(i).cast("long") * (1 << 2 * width))
-        for i, (a, b) in enumerate(combinations(range(BLOCKS), BLOCKS - MAX_BITS))
-    ]
-    keyed = lines.select(F.explode(F.array(*keys)).alias("key"), "whole")
-    shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
-    return keyed.join(shared, "key")
+def _shared_keys(docs: DataFrame) -> DataFrame:
+    """``key, whole`` for keys that several distinct lines have."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column(0)):
+                _, _, whole, starts, pairs = _line_pairs(batch.column(0).slice(a, b - a))
+                if len(starts):
+                    whole, first = np.unique(whole, return_index=True)
+                    for keys in line_keys(pairs, starts)[:, first]:
+                        yield pa.record_batch([pa.array(keys), pa.array(whole)], ["key", "whole"])
+
+    keyed = docs.select("text").mapInArrow(run, "key long, whole long")
+    ends = [f("whole").over(Window.partitionBy("key")) for f in (F.min, F.max)]
+    return keyed.withColumn("several", ends[0] < ends[1]).where("several").select("key", "whole").distinct()
 
 
 def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -122,25 +153,43 @@ def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     return lines.select("w.whole", F.trim(plain).alias("text")).distinct()
 
 
+def _with_chosen(rest: DataFrame, most: int) -> DataFrame:
+    """``rest`` with ``chosen`` for up to ``most`` lines under each key, which are compared
+    with the unmatched ones next. Unmatched lines are chosen only where no matched one is left."""
+    key = Window.partitionBy("key")
+    ranked = rest.withColumn("size", F.count("*").over(key)).withColumn("turn", F.max("matched").over(key))
+    ranked = ranked.withColumn("place", F.row_number().over(key.orderBy(F.desc("matched"), "whole")))
+    chosen = F.expr(f"matched = turn and (place <= {most} or size <= {FEW})")
+    return ranked.select("key", "whole", "matched", "fingerprint", chosen.alias("chosen"))
+
+
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links ``a, b`` between distinct lines, given as ``whole, fingerprint, place``."""
-    rest = cut_lineage(_shared_keys(lines))
+    """Links ``a, b`` between distinct lines, given as ``whole, fingerprint, place``, that
+    connect all lines under one key that are alike, directly or through others."""
+    rest = cut_lineage(_shared_keys(docs).join(lines.select("whole", "fingerprint"), "whole"))
     places = lines.join(rest.select("whole").distinct(), "whole").select("whole", "place")
     texts = cut_lineage(_line_texts(docs, places))
-    limit = f"cast(greatest(length(text), length(first_text)) * {1 - SIMILARITY:.3f} as int)"
-    links = None
+    limit = f"cast(greatest(length(text), length(other_text)) * {1 - SIMILARITY:.3f} as int)"
+    rest, links, most = rest.withColumn("matched", F.lit(False)), None, 4
     while not rest.isEmpty():
-        firsts = rest.groupBy("key").agg(F.min("whole").alias("first"))
-        pairs = rest.join(firsts, "key").where("whole != first")
-        compared = pairs.select("whole", "first").distinct().join(texts, "whole")
-        compared = compared.join(texts.toDF("first", "first_text"), "first")
-        alike = F.expr(f"levenshtein(text, first_text, {limit}) >= 0")
-        compared = cut_lineage(compared.select("whole", "first", alike.alias("alike")))
-        found = compared.where("alike").select("whole", "first")
+        rest = cut_lineage(_with_chosen(rest, most))
+        first = rest.where("chosen").select("key", F.col("whole").alias("a"), F.col("fingerprint").alias("print"))
+        others = rest.where("not matched")
+        pairs = first.join(others, "key").where("a < whole or (a > whole and not chosen)")
+        pairs = pairs.where(f"bit_count(print ^ fingerprint) <= {FAR_BITS}").select("key", "a", F.col("whole").alias("b"))
+        ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        compared = pairs.select(*ordered).distinct().join(texts.toDF("a", "text"), "a")
+        compared = compared.join(texts.toDF("b", "other_text"), "b")
+        found = cut_lineage(compared.where(f"levenshtein(text, other_text, {limit}) >= 0").select("a", "b"))
         links = found if links is None else links.union(found)
-        unlike = compared.where("not alike").drop("alike")
-        rest = cut_lineage(pairs.join(unlike, ["whole", "first"]).select("key", "whole"))
-    return links if links is not None else rest.toDF("a", "b")
+        both = found.union(found.select("b", "a"))
+        matched = pairs.join(both, ["a", "b"]).select("key", F.col("b").alias("whole"), F.lit(True).alias("now")).distinct()
+        rest = rest.where("not chosen").join(matched, ["key", "whole"], "left")
+        rest = rest.select("key", "whole", "fingerprint", F.expr("matched or now is not null").alias("matched"))
+        open_keys = rest.where("not matched").select("key").distinct()
+        rest = cut_lineage(rest.join(open_keys, "key", "left_semi"))
+        most = min(4 * most, MANY)
+    return links if links is not None else rest.select(F.col("whole").alias("a"), F.col("whole").alias("b"))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

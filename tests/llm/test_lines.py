@@ -48,6 +48,30 @@ def test_many_near_copies_of_a_line_leave_one(spark):
     assert texts[0] in kept and len(kept) < 90
 
 
+def test_edited_lines_of_ordinary_length_leave_one(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(3000)]
+    texts = []
+    for length in (12, 20, 30) * 40:
+        line = rng.choices(words, k=length)
+        edited = list(line)
+        edited[rng.randrange(length)] = "edited"
+        texts += [" ".join(line), " ".join(edited)]
+    kept = [r.text for r in cleaned(spark, texts).values() if r.text]
+    assert sorted(kept) == sorted(texts[::2])
+
+
+def test_lines_linked_through_a_removed_line_leave_one(spark, monkeypatch):
+    monkeypatch.setattr(lines, "FEW", 1)
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(40)]
+    texts = []
+    for i in range(21):
+        texts.append(" ".join(w[::-1] if j < i else w for j, w in enumerate(words)))
+    kept = [r.text for r in cleaned(spark, texts).values() if r.text]
+    assert kept == texts[:1]
+
+
 def test_lines_of_the_same_words_in_another_order_stay(spark):
     text = "one two three four five six seven eight nine ten"
     other = " ".join(reversed(text.split()))
