@@ -18,11 +18,14 @@ from cardrisk.llm import (
     sampling,
     shards,
     simhash,
+    token_counts,
     toxicity,
 )
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 SHARDS = 24
+#: Documents with more tokens don't fit into one training sequence.
+CONTEXT_TOKENS = 2048
 
 
 def tokenizer_file() -> str:
@@ -142,3 +145,11 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = licences.with_notices(read(spark, tables_dir, "documents").select("doc_id", "text"))
     names = F.array_join(F.array_sort(F.array_distinct("notices.licence")), ",")
     return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), names.alias("licences"), "notices")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and which ones exceed a training sequence."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    counted = token_counts.with_token_counts(docs, tokenizer_file())
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return counted.select("doc_id", size, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
