@@ -1,31 +1,32 @@
 """Repeated and nearly repeated lines across documents, of which one occurrence stays.
 
-Each line is normalised (lower case, words only). Lines meet under ``KEYS`` keys, each made
-of the smallest of its word pairs under ``KEY_HASHES`` hash functions, so the more pairs two
-lines share, the surer they meet. Pairs of lines whose SimHash fingerprints differ in more
-than ``FAR_BITS`` bits are dropped, and an edit similarity of at least ``SIMILARITY``
-confirms the others. Lines under ``MIN_WORDS`` words, such as headings and blank lines,
-repeat by chance and stay.
-
-Under one key a few lines are all compared with each other. Of many, some are compared with
-all others, then those found like them with the lines still unmatched, and so on, so a line
-leaves only after all lines that could link to it were tried, and a key shared by many near
-copies costs about one comparison each.
-
-Documents stay, also when no line of theirs does; their text is then empty. Null texts
-stay null. Rows with the same id count as one document, and rows without id are left as
-they are.
+Lines are normalised (lower case, words only), and equal ones count as one line from then
+on. A distinct line of at least ``MIN_WORDS`` words gets a SimHash fingerprint of its
+words, cut into ``BLOCKS`` blocks. Two lines link if their fingerprints agree in two
+blocks, as all do that differ in at most ``BLOCKS - 2`` bits, and differ in at most
+``FAR_BITS`` bits overall, and if their edit similarity is at least ``SIMILARITY``, which
+counts inserted, deleted and replaced words. Of every connected group one occurrence stays.
+
+Under a pair of blocks that few lines share, all of them are compared. Where many do, as
+with thousands of near copies, one line is compared with all others, then the lines found
+with those still unmatched, and so on; only when a group is complete does the next one
+start. So no link is lost, and a large group costs a few comparisons a line.
+
+Blank lines stay. Documents stay, also when no line of theirs does; their text is then
+empty. Null texts stay null. Rows with the same id count as one document, and rows
+without id are left as they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.graph import connected_groups
@@ -33,18 +34,19 @@ from cardrisk.llm.grams import SPREAD
 from cardrisk.llm.words import slices, word_table
 from cardrisk.session import cut_lineage, ship_package
 
-KEYS = 24
-KEY_HASHES = 3
-FAR_BITS = 28
+#: Six blocks give fifteen keys of about 21 bits, which suits up to some 10^8 distinct
+#: lines; for more, keys of three blocks out of seven or eight share fewer unlike lines.
+BLOCKS = 6
+KEY_BLOCKS = 2
+FAR_BITS = 12
 #: Lines under one key that are all compared with each other at once.
 FEW = 128
-#: The most lines under one key that are compared with all others in one round.
-MANY = 256
+#: One in so many lines shows which keys have more.
+SAMPLE = 16
 SIMILARITY = 0.8
 MIN_WORDS = 5
 #: All characters of a line that are not part of its words.
 NOT_WORDS = r"[^\p{L}\p{M}\p{N}]+"
-_FACTORS = np.random.default_rng(7).integers(1 << 63, size=(KEYS, KEY_HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Bit i of a byte as a one in the i-th byte of a counter.
 _SPREAD_BITS = np.array([sum((b >> i & 1) << 8 * i for i in range(8)) for b in range(256)], np.uint64)
 
@@ -63,21 +65,9 @@ def majority_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return result.view(np.int64)[:, 0]
 
 
-def line_keys(pairs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The keys of each run of word pairs, a row for each of ``KEYS``."""
-    keys = np.empty((KEYS, len(starts)), np.uint64)
-    for number, factors in enumerate(_FACTORS):
-        key = np.full(len(starts), number + 1, np.uint64)
-        for factor in factors:
-            key = (key ^ np.minimum.reduceat(pairs * factor, starts)) * SPREAD
-            key ^= key >> np.uint64(29)
-        keys[number] = key
-    return keys.view(np.int64)
-
-
-def _line_pairs(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """For each line with enough words: its document, its number there, a hash of its
-    normalised text, and where its word pairs start in the last array, which has them."""
+def line_prints(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """For each line with words: its document, its number there, a hash of its normalised
+    text, its fingerprint, and whether it has enough words for one."""
     lists = pc.split_pattern(texts, "\n")
     bounds = lists.offsets.to_numpy()
     table = word_table(lists.values)
@@ -87,40 +77,29 @@ def _line_pairs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     line = np.repeat(np.arange(len(table.bounds) - 1), np.diff(table.bounds))
     words = hashes[table.codes]
     line, words = line[words != 0], words[words != 0]
-    enough = np.bincount(line, minlength=len(table.bounds) - 1) >= MIN_WORDS
-    line, words = line[enough[line]], words[enough[line]]
     if not len(line):
-        none = np.zeros(0, np.int64)
-        return none, none, none, none, none.view(np.uint64)
+        return (np.zeros(0, np.int64),) * 5
     starts = np.flatnonzero(np.diff(line, prepend=-1))
-    before = np.roll(words, 1)
-    before[starts] = 0
-    pairs = (words ^ (before * SPREAD)) * SPREAD
-    pairs ^= pairs >> np.uint64(32)
-    place = np.arange(len(words)) - np.repeat(starts, np.diff(starts, append=len(words)))
-    ordered = (pairs + place.astype(np.uint64)) * SPREAD
+    lengths = np.diff(starts, append=len(words))
+    place = np.arange(len(words)) - np.repeat(starts, lengths)
+    ordered = (words + place.astype(np.uint64)) * SPREAD
     ordered = (ordered ^ ordered >> np.uint64(29)) * SPREAD
     whole = np.add.reduceat(ordered, starts).view(np.int64)
     document = np.searchsorted(bounds, line[starts], side="right") - 1
-    return document, line[starts] - bounds[document], whole, starts, pairs
-
-
-def line_prints(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """For each line with enough words: its document, its number there, a hash of its
-    normalised text, and its fingerprint."""
-    document, number, whole, starts, pairs = _line_pairs(texts)
-    return document, number, whole, majority_bits(pairs, starts) if len(starts) else starts
+    return document, line[starts] - bounds[document], whole, majority_bits(words, starts), lengths >= MIN_WORDS
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``place (doc, line), whole, fingerprint`` of all lines with enough words."""
+    """``doc, line, whole, fingerprint`` of all lines with words; the fingerprint is null
+    for lines with few words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(1)):
-                document, number, whole, fingerprint = line_prints(batch.column(1).slice(a, b - a))
+                document, number, whole, fingerprint, enough = line_prints(batch.column(1).slice(a, b - a))
                 ids = batch.column(0).slice(a, b - a).take(pa.array(document))
-                columns = [ids, pa.array(number, pa.int64()), pa.array(whole), pa.array(fingerprint)]
+                fingerprint = pa.array(fingerprint, pa.int64(), mask=enough == 0)
+                columns = [ids, pa.array(number, pa.int64()), pa.array(whole), fingerprint]
                 yield pa.record_batch(columns, ["doc", "line", "whole", "fingerprint"])
 
     ship_package(docs.sparkSession)
@@ -128,68 +107,85 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"doc {kind}, line long, whole long, fingerprint long")
 
 
-def _shared_keys(docs: DataFrame) -> DataFrame:
-    """``key, whole`` for keys that several distinct lines have."""
+def _keys() -> Column:
+    """The values of every choice of ``KEY_BLOCKS`` blocks, with the number of the choice."""
+    edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
+    masks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:], strict=False)]
+    chosen = [sum(masks[i] for i in blocks) for blocks in combinations(range(BLOCKS), KEY_BLOCKS)]
+    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in chosen]
+    return F.array(*(F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(mask)) for i, mask in enumerate(signed)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices(batch.column(0)):
-                _, _, whole, starts, pairs = _line_pairs(batch.column(0).slice(a, b - a))
-                if len(starts):
-                    whole, first = np.unique(whole, return_index=True)
-                    for keys in line_keys(pairs, starts)[:, first]:
-                        yield pa.record_batch([pa.array(keys), pa.array(whole)], ["key", "whole"])
 
-    keyed = docs.select("text").mapInArrow(run, "key long, whole long")
-    ends = [f("whole").over(Window.partitionBy("key")) for f in (F.min, F.max)]
-    return keyed.withColumn("several", ends[0] < ends[1]).where("several").select("key", "whole").distinct()
+def word_marks(texts: pa.Array) -> pa.Array:
+    """Each text as a string of one character a word, the same for the same word."""
+    table = word_table(texts)
+    marks = pa.array([chr(0x4E00 + xxhash.xxh64_intdigest(w) % 0x5000) for w in table.words.to_pylist()], pa.string())
+    words = pa.ListArray.from_arrays(pa.array(table.bounds, pa.int32()), marks.take(pa.array(table.codes)))
+    return pc.binary_join(words, "")
+
 
+def _line_words(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``whole, words`` with a character for each word of the lines at these places."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        return word_marks(texts)
 
-def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``whole, text`` with the normalised text of the lines at these places."""
     wanted = places.groupBy("place.doc").agg(F.collect_list(F.struct("place.line", "whole")).alias("wanted"))
     lines = docs.join(wanted, "doc").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
     plain = F.regexp_replace(F.lower(F.get("lines", F.col("w.line").cast("int"))), NOT_WORDS, " ")
-    return lines.select("w.whole", F.trim(plain).alias("text")).distinct()
+    marks = F.arrow_udf(run, "string")(plain).alias("words")
+    return lines.select("w.whole", marks).dropDuplicates(["whole"])
+
+
+def _close(first: DataFrame, others: DataFrame) -> DataFrame:
+    """``key, a, b`` of lines under a key whose fingerprints are close enough."""
+    pairs = first.select("key", F.col("whole").alias("a"), F.col("fingerprint").alias("print")).join(others, "key")
+    near = F.bit_count(F.col("print").bitwiseXOR(F.col("fingerprint"))) <= FAR_BITS
+    return pairs.where(near).select("key", "a", F.col("whole").alias("b"))
 
 
-def _with_chosen(rest: DataFrame, most: int) -> DataFrame:
-    """``rest`` with ``chosen`` for up to ``most`` lines under each key, which are compared
-    with the unmatched ones next. Unmatched lines are chosen only where no matched one is left."""
-    key = Window.partitionBy("key")
-    ranked = rest.withColumn("size", F.count("*").over(key)).withColumn("turn", F.max("matched").over(key))
-    ranked = ranked.withColumn("place", F.row_number().over(key.orderBy(F.desc("matched"), "whole")))
-    chosen = F.expr(f"matched = turn and (place <= {most} or size <= {FEW})")
-    return ranked.select("key", "whole", "matched", "fingerprint", chosen.alias("chosen"))
+def _alike(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs ``a, b``, with a below b, whose edit similarity is high enough."""
+    pairs = cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("whole")).distinct()
+    words = cut_lineage(_line_words(docs, lines.join(ends, "whole").select("whole", "place")))
+    compared = pairs.join(words.toDF("a", "words"), "a").join(words.toDF("b", "other"), "b")
+    limit = f"cast(greatest(length(words), length(other)) * {1 - SIMILARITY:.3f} as int)"
+    fits = f"abs(length(words) - length(other)) <= {limit} and levenshtein(words, other, {limit}) >= 0"
+    return cut_lineage(compared.where(fits).select("a", "b"))
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Links ``a, b`` between distinct lines, given as ``whole, fingerprint, place``, that
-    connect all lines under one key that are alike, directly or through others."""
-    rest = cut_lineage(_shared_keys(docs).join(lines.select("whole", "fingerprint"), "whole"))
-    places = lines.join(rest.select("whole").distinct(), "whole").select("whole", "place")
-    texts = cut_lineage(_line_texts(docs, places))
-    limit = f"cast(greatest(length(text), length(other_text)) * {1 - SIMILARITY:.3f} as int)"
-    rest, links, most = rest.withColumn("matched", F.lit(False)), None, 4
+    connect the same lines as all links between them do."""
+    known = lines.where("fingerprint is not null").select("whole", "fingerprint")
+    keyed = known.select(F.explode(_keys()).alias("key"), "whole", "fingerprint")
+    sample = keyed.where(F.pmod("whole", F.lit(SAMPLE)) == 0)
+    crowds = cut_lineage(sample.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > FEW // SAMPLE).select("key"))
+    few = keyed.join(crowds, "key", "left_anti")
+    links = _alike(_close(few, few).where("a < b"), docs, lines)
+    rest = keyed.join(crowds, "key").select("*", F.lit(False).alias("matched"), F.lit(1).cast("long").alias("share"))
+    rest = cut_lineage(rest)
     while not rest.isEmpty():
-        rest = cut_lineage(_with_chosen(rest, most))
-        first = rest.where("chosen").select("key", F.col("whole").alias("a"), F.col("fingerprint").alias("print"))
-        others = rest.where("not matched")
-        pairs = first.join(others, "key").where("a < whole or (a > whole and not chosen)")
-        pairs = pairs.where(f"bit_count(print ^ fingerprint) <= {FAR_BITS}").select("key", "a", F.col("whole").alias("b"))
-        ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        compared = pairs.select(*ordered).distinct().join(texts.toDF("a", "text"), "a")
-        compared = compared.join(texts.toDF("b", "other_text"), "b")
-        found = cut_lineage(compared.where(f"levenshtein(text, other_text, {limit}) >= 0").select("a", "b"))
-        links = found if links is None else links.union(found)
+        sizes = rest.groupBy("key").agg(
+            F.count("*").alias("size"), F.count_if("matched").alias("found"), F.min("whole").alias("least")
+        )
+        # The lines compared with all unmatched ones now: all of few, some of those matched
+        # since a group began, more each time, or else the first line of a new group.
+        some = F.col("matched") & (F.pmod(F.xxhash64("whole", "key"), "found") < F.col("share"))
+        now = (F.col("size") <= FEW) | F.when(F.col("found") > 0, some).otherwise(F.col("whole") == F.col("least"))
+        share = F.when(F.col("found") > 0, F.col("share") * 16).otherwise(1)
+        rest = rest.join(sizes, "key").select("key", "whole", "fingerprint", "matched", now.alias("now"), share.alias("share"))
+        rest = cut_lineage(rest)
+        pairs = cut_lineage(_close(rest.where("now"), rest.where("not matched")).where("a != b"))
+        found = _alike(pairs, docs, lines)
+        links = links.union(found)
         both = found.union(found.select("b", "a"))
-        matched = pairs.join(both, ["a", "b"]).select("key", F.col("b").alias("whole"), F.lit(True).alias("now")).distinct()
-        rest = rest.where("not chosen").join(matched, ["key", "whole"], "left")
-        rest = rest.select("key", "whole", "fingerprint", F.expr("matched or now is not null").alias("matched"))
-        open_keys = rest.where("not matched").select("key").distinct()
-        rest = cut_lineage(rest.join(open_keys, "key", "left_semi"))
-        most = min(4 * most, MANY)
-    return links if links is not None else rest.select(F.col("whole").alias("a"), F.col("whole").alias("b"))
+        reached = pairs.join(both, ["a", "b"]).select("key", F.col("b").alias("whole"), F.lit(True).alias("hit")).distinct()
+        rest = rest.where("not now").join(reached, ["key", "whole"], "left")
+        rest = rest.select("key", "whole", "fingerprint", F.expr("matched or hit is not null").alias("matched"), "share")
+        rest = cut_lineage(rest.join(rest.where("not matched").select("key").distinct(), "key", "left_semi"))
+    return links
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -199,7 +195,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     docs = docs.where("doc is not null and text is not null")
     lines = cut_lineage(_lines(docs))
     distinct = lines.groupBy("whole").agg(
-        F.min("fingerprint").alias("fingerprint"),
+        F.first("fingerprint").alias("fingerprint"),
         F.min(F.struct("doc", "line")).alias("place"),
         F.count("*").alias("copies"),
     )

@@ -33,7 +33,7 @@ DOMINANCE = 5
 BLOCK = 2048
 ROWS_PER_TASK = 50_000
 #: Cells of the matrices that are compared at once.
-CELLS = 1 << 22
+CELLS = 1 << 20
 
 
 def word_counts(docs: DataFrame, text: str = "text", least_chars: int = LEAST_CHARS) -> DataFrame:

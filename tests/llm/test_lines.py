@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from cardrisk.llm import lines
 
@@ -23,53 +24,82 @@ def test_one_occurrence_of_equal_and_similar_lines_stays(spark):
 
     shared, own = line(), [line() for _ in range(40)]
     near = shared + " x"
-    texts = [f"{own[i]}\nShort line.\n{shared.upper() if i % 2 else shared}" for i in range(30)]
+    texts = [f"{own[i]}\n \nShort line.\n{shared.upper() if i % 2 else shared}" for i in range(30)]
     texts += [f"{near}\n{own[30]}", None, "", f"{own[31]}\n\n{own[31]}!\nend", "w " * 40_000]
     found = cleaned(spark, texts, removed="gone")
     assert found[0].text == texts[0] and found[0].gone == 0
     for i in range(1, 30):
-        assert found[i].text == f"{own[i]}\nShort line." and found[i].gone == 1
+        assert found[i].text == f"{own[i]}\n " and found[i].gone == 2
     assert found[30].text == own[30]
     assert found[31].text is None and found[32].text == ""
     assert found[33].text == f"{own[31]}\n\nend"
     assert found[34].text == texts[34]
 
 
-def test_many_near_copies_of_a_line_leave_one(spark):
-    rng = random.Random(4)
-    words = ["".join(rng.choices("klmnopqrst", k=7)) for _ in range(80)]
-    texts = []
-    for i in range(300):
-        copy = list(words)
-        if i:
-            copy[rng.randrange(80)] += "e"
-        texts.append(" ".join(copy))
-    kept = [r.text for r in cleaned(spark, texts).values() if r.text]
-    assert texts[0] in kept and len(kept) < 90
+def edit_similarity(a, b):
+    row = np.arange(len(b) + 1)
+    for i, x in enumerate(a):
+        step = np.minimum(row[1:] + 1, row[:-1] + np.array([x != y for y in b], int))
+        row = np.concatenate([[i + 1], step])
+        row = np.minimum.accumulate(row - np.arange(len(row))) + np.arange(len(row))
+    return 1 - row[-1] / max(len(a), len(b))
 
 
-def test_edited_lines_of_ordinary_length_leave_one(spark):
-    rng = random.Random(5)
-    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(3000)]
-    texts = []
-    for length in (12, 20, 30) * 40:
-        line = rng.choices(words, k=length)
-        edited = list(line)
-        edited[rng.randrange(length)] = "edited"
-        texts += [" ".join(line), " ".join(edited)]
-    kept = [r.text for r in cleaned(spark, texts).values() if r.text]
-    assert sorted(kept) == sorted(texts[::2])
+def expected_lines(texts):
+    """The first of each group of lines that all pairs with two equal blocks link."""
+    _, _, _, prints, _ = lines.line_prints(pa.array(texts))
+    edges = [64 * i // 6 for i in range(7)]
+    parent = list(range(len(texts)))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for j, b in enumerate(prints.tolist()):
+        for i, a in enumerate(prints.tolist()[:j]):
+            equal = sum(((a ^ b) >> s) % (1 << (e - s)) == 0 for s, e in zip(edges, edges[1:], strict=False))
+            if equal >= 2 and ((a ^ b) & (1 << 64) - 1).bit_count() <= 12 and root(i) != root(j):
+                if edit_similarity(texts[i].split(), texts[j].split()) >= 0.8:
+                    parent[max(root(i), root(j))] = min(root(i), root(j))
+    return [t for i, t in enumerate(texts) if root(i) == i]
 
 
-def test_lines_linked_through_a_removed_line_leave_one(spark, monkeypatch):
+def edited_lines(seed):
+    """Made-up lines: groups of near copies, some of them chains of ever more edits."""
+    rng = random.Random(seed)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(500)]
+    texts = []
+    for size in (1, 1, 1, 2, 2, 3, 5, 60, 90):
+        for chain in (False, True):
+            line = rng.choices(words, k=rng.randint(12, 60))
+            for _ in range(size):
+                copy = list(line)
+                copy[rng.randrange(len(copy))] = rng.choice(words)
+                line = copy if chain else line
+                texts.append(" ".join(copy))
+    return list(dict.fromkeys(texts))
+
+
+def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    texts = edited_lines(seed=8)
+    expected = expected_lines(texts)
+    assert len(expected) < len(texts) / 3
+    assert {r.text for r in cleaned(spark, texts).values() if r.text} == set(expected)
     monkeypatch.setattr(lines, "FEW", 1)
-    rng = random.Random(6)
-    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(40)]
+    monkeypatch.setattr(lines, "SAMPLE", 1)
+    assert {r.text for r in cleaned(spark, texts).values() if r.text} == set(expected)
+
+
+def test_thousands_of_near_copies_leave_one(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("klmnopqrst", k=7)) for _ in range(160)]
     texts = []
-    for i in range(21):
-        texts.append(" ".join(w[::-1] if j < i else w for j, w in enumerate(words)))
-    kept = [r.text for r in cleaned(spark, texts).values() if r.text]
-    assert kept == texts[:1]
+    for _ in range(3000):
+        copy = list(words)
+        copy[rng.randrange(160)] += "e"
+        texts.append(" ".join(copy))
+    assert [r.text for r in cleaned(spark, texts).values() if r.text] == texts[:1]
 
 
 def test_lines_of_the_same_words_in_another_order_stay(spark):
