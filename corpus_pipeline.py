@@ -16,41 +16,48 @@ from cardrisk.session import fresh_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are more likely toxic than not go."""
+    """Documents that are more likely toxic than not go. Each row is judged by its text
+    alone; null and empty texts have no toxic words and stay."""
     originals, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
     model = toxicity.train(sampling.fit_rows(originals, labels, "toxic", toxicity.FIT_ROWS))
-    return toxicity.with_score(docs, model, score="_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    scored = toxicity.with_score(docs, model, score="_toxicity")
+    empty = F.coalesce(F.trim("text"), F.lit("")) == ""
+    return scored.where(empty | (F.col("_toxicity") < 0.5)).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of lines that repeat or nearly repeat across documents, one occurrence stays."""
+    """Of lines that repeat or nearly repeat across documents, one occurrence stays. Every
+    document stays, if need be with an empty text; null texts stay null, and rows without
+    id as they are. A column ``n_chars`` follows the text."""
     cleaned = lines.without_repeated_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicate documents the one with the smallest id stays.
 
-    Rows count by their place in the files that ``docs`` is read from, so of repeated rows
-    with one id one stays, and rows without id are grouped like all others; they stay only
-    where no row of their group has an id.
+    Null and empty texts are one group. Rows that repeat both id and text are one document.
+    Rows without id are grouped like all others, and stay only where no row of their group
+    has an id.
     """
-    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *place)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("print"))
     groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), doc_id="key")
-    first = groups.where("doc_id = component_id").select("doc_id.file", "doc_id.row").toDF("_file", "_row")
-    placed = docs.select("*", place[0].alias("_file"), place[1].alias("_row"))
-    return placed.join(first, ["_file", "_row"], "left_semi").select(*docs.columns)
+    first = groups.where("doc_id = component_id").select(F.xxhash64("doc_id").alias("_key"))
+    return docs.withColumn("_key", F.xxhash64(key)).join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold a passage of a benchmark item go."""
+    """Documents that hold a passage of a benchmark item go. Each row is judged by itself;
+    null and empty texts hold none and stay."""
     found = decontamination.find_passages(docs, read(spark, tables_dir, "benchmark"), found="_found")
     return found.where(F.size("_found.spans") == 0).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training data: token ids of each document, and the text they decode to."""
+    """The training data: token ids of each document, and the text they decode to. Null and
+    empty texts give no ids and an empty text."""
     encoded = bpe.encode_and_decode(docs, tokenizer_file(), tokens="_tokens")
     return encoded.select("doc_id", "lang", "source", "_tokens.*")
 
