@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.graph import connected_groups
-from cardrisk.llm.grams import SPREAD
+from cardrisk.llm.grams import SPREAD, distinct
 from cardrisk.llm.words import slices, word_table
 from cardrisk.session import cut_lineage, ship_package
 
@@ -85,8 +85,13 @@ def line_prints(texts: pa.Array) -> tuple[np.ndarray, ...]:
     ordered = (words + place.astype(np.uint64)) * SPREAD
     ordered = (ordered ^ ordered >> np.uint64(29)) * SPREAD
     whole = np.add.reduceat(ordered, starts).view(np.int64)
+    # The different words of each line, by their places among those of the slice.
+    known = np.unique(hashes)
+    once = distinct(line * len(known) + np.searchsorted(known, words))
+    first = np.flatnonzero(np.diff(once // len(known), prepend=-1))
+    prints = majority_bits(known[once % len(known)], first)
     document = np.searchsorted(bounds, line[starts], side="right") - 1
-    return document, line[starts] - bounds[document], whole, majority_bits(words, starts), lengths >= MIN_WORDS
+    return document, line[starts] - bounds[document], whole, prints, lengths >= MIN_WORDS
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -108,12 +113,17 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _keys() -> Column:
-    """The values of every choice of ``KEY_BLOCKS`` blocks, with the number of the choice."""
+    """Every choice of ``KEY_BLOCKS`` blocks: its number and then the bits of the blocks."""
     edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
-    masks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:], strict=False)]
-    chosen = [sum(masks[i] for i in blocks) for blocks in combinations(range(BLOCKS), KEY_BLOCKS)]
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in chosen]
-    return F.array(*(F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(mask)) for i, mask in enumerate(signed)))
+    keys = []
+    for number, blocks in enumerate(combinations(range(BLOCKS), KEY_BLOCKS)):
+        key = F.lit(number).cast("long")
+        for i in blocks:
+            width = edges[i + 1] - edges[i]
+            bits = F.shiftrightunsigned("fingerprint", edges[i]).bitwiseAND((1 << width) - 1)
+            key = F.shiftleft(key, width).bitwiseOR(bits)
+        keys.append(key)
+    return F.array(*keys)
 
 
 def word_marks(texts: pa.Array) -> pa.Array:
