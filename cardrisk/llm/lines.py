@@ -40,9 +40,9 @@ BLOCKS = 6
 KEY_BLOCKS = 2
 FAR_BITS = 12
 #: Lines under one key that are all compared with each other at once.
-FEW = 128
+FEW = 64
 #: One in so many lines shows which keys have more.
-SAMPLE = 16
+SAMPLE = 8
 SIMILARITY = 0.8
 MIN_WORDS = 5
 #: All characters of a line that are not part of its words.
@@ -67,7 +67,8 @@ def majority_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def line_prints(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """For each line with words: its document, its number there, a hash of its normalised
-    text, its fingerprint, and whether it has enough words for one."""
+    text, its fingerprint, a string of one character for each word, and whether it has
+    enough words for these."""
     lists = pc.split_pattern(texts, "\n")
     bounds = lists.offsets.to_numpy()
     table = word_table(lists.values)
@@ -78,7 +79,8 @@ def line_prints(texts: pa.Array) -> tuple[np.ndarray, ...]:
     words = hashes[table.codes]
     line, words = line[words != 0], words[words != 0]
     if not len(line):
-        return (np.zeros(0, np.int64),) * 5
+        none = np.zeros(0, np.int64)
+        return none, none, none, none, pa.array([], pa.string()), none > 0
     starts = np.flatnonzero(np.diff(line, prepend=-1))
     lengths = np.diff(starts, append=len(words))
     place = np.arange(len(words)) - np.repeat(starts, lengths)
@@ -90,26 +92,30 @@ def line_prints(texts: pa.Array) -> tuple[np.ndarray, ...]:
     once = distinct(line * len(known) + np.searchsorted(known, words))
     first = np.flatnonzero(np.diff(once // len(known), prepend=-1))
     prints = majority_bits(known[once % len(known)], first)
+    marks = pa.array([chr(0x4E00 + h % 0x5000) for h in known.tolist()])
+    edges = pa.array(np.append(starts, len(words)), pa.int32())
+    marked = pc.binary_join(pa.ListArray.from_arrays(edges, marks.take(pa.array(np.searchsorted(known, words)))), "")
     document = np.searchsorted(bounds, line[starts], side="right") - 1
-    return document, line[starts] - bounds[document], whole, prints, lengths >= MIN_WORDS
+    return document, line[starts] - bounds[document], whole, prints, marked, lengths >= MIN_WORDS
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc, line, whole, fingerprint`` of all lines with words; the fingerprint is null
-    for lines with few words."""
+    """``doc, line, whole, fingerprint, words`` of all lines with words; the last two are
+    null for lines with few words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(1)):
-                document, number, whole, fingerprint, enough = line_prints(batch.column(1).slice(a, b - a))
+                document, number, whole, prints, words, enough = line_prints(batch.column(1).slice(a, b - a))
                 ids = batch.column(0).slice(a, b - a).take(pa.array(document))
-                fingerprint = pa.array(fingerprint, pa.int64(), mask=enough == 0)
-                columns = [ids, pa.array(number, pa.int64()), pa.array(whole), fingerprint]
-                yield pa.record_batch(columns, ["doc", "line", "whole", "fingerprint"])
+                prints = pa.array(prints, pa.int64(), mask=~enough)
+                words = pc.if_else(pa.array(enough), words, None)
+                columns = [ids, pa.array(number, pa.int64()), pa.array(whole), prints, words]
+                yield pa.record_batch(columns, ["doc", "line", "whole", "fingerprint", "words"])
 
     ship_package(docs.sparkSession)
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc {kind}, line long, whole long, fingerprint long")
+    return docs.mapInArrow(run, f"doc {kind}, line long, whole long, fingerprint long, words string")
 
 
 def _keys() -> Column:
@@ -126,27 +132,6 @@ def _keys() -> Column:
     return F.array(*keys)
 
 
-def word_marks(texts: pa.Array) -> pa.Array:
-    """Each text as a string of one character a word, the same for the same word."""
-    table = word_table(texts)
-    marks = pa.array([chr(0x4E00 + xxhash.xxh64_intdigest(w) % 0x5000) for w in table.words.to_pylist()], pa.string())
-    words = pa.ListArray.from_arrays(pa.array(table.bounds, pa.int32()), marks.take(pa.array(table.codes)))
-    return pc.binary_join(words, "")
-
-
-def _line_words(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``whole, words`` with a character for each word of the lines at these places."""
-
-    def run(texts: pa.Array) -> pa.Array:
-        return word_marks(texts)
-
-    wanted = places.groupBy("place.doc").agg(F.collect_list(F.struct("place.line", "whole")).alias("wanted"))
-    lines = docs.join(wanted, "doc").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-    plain = F.regexp_replace(F.lower(F.get("lines", F.col("w.line").cast("int"))), NOT_WORDS, " ")
-    marks = F.arrow_udf(run, "string")(plain).alias("words")
-    return lines.select("w.whole", marks).dropDuplicates(["whole"])
-
-
 def _close(first: DataFrame, others: DataFrame) -> DataFrame:
     """``key, a, b`` of lines under a key whose fingerprints are close enough."""
     pairs = first.select("key", F.col("whole").alias("a"), F.col("fingerprint").alias("print")).join(others, "key")
@@ -154,26 +139,37 @@ def _close(first: DataFrame, others: DataFrame) -> DataFrame:
     return pairs.where(near).select("key", "a", F.col("whole").alias("b"))
 
 
-def _alike(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs ``a, b``, with a below b, whose edit similarity is high enough."""
-    pairs = cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("whole")).distinct()
-    words = cut_lineage(_line_words(docs, lines.join(ends, "whole").select("whole", "place")))
+def _alike(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct pairs ``a, b`` whose edit similarity is high enough."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    words = lines.select("whole", "words")
     compared = pairs.join(words.toDF("a", "words"), "a").join(words.toDF("b", "other"), "b")
     limit = f"cast(greatest(length(words), length(other)) * {1 - SIMILARITY:.3f} as int)"
     fits = f"abs(length(words) - length(other)) <= {limit} and levenshtein(words, other, {limit}) >= 0"
     return cut_lineage(compared.where(fits).select("a", "b"))
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links ``a, b`` between distinct lines, given as ``whole, fingerprint, place``, that
+def _linking(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pairs that are alike and connect the same lines as all that are. Each line is first
+    compared with its least partner, and then only with lines outside its group."""
+    pairs = cut_lineage(pairs.select("a", "b").distinct())
+    links = _alike(pairs.groupBy("b").agg(F.min("a").alias("a")), lines)
+    groups = connected_groups(links)
+    for end in ("a", "b"):
+        pairs = pairs.join(groups.toDF(end, f"{end}_group"), end, "left")
+    apart = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
+    return links.union(_alike(pairs.where(apart), lines))
+
+
+def similar_lines(lines: DataFrame) -> DataFrame:
+    """Links ``a, b`` between distinct lines, given as ``whole, fingerprint, words``, that
     connect the same lines as all links between them do."""
     known = lines.where("fingerprint is not null").select("whole", "fingerprint")
     keyed = known.select(F.explode(_keys()).alias("key"), "whole", "fingerprint")
     sample = keyed.where(F.pmod("whole", F.lit(SAMPLE)) == 0)
     crowds = cut_lineage(sample.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > FEW // SAMPLE).select("key"))
     few = keyed.join(crowds, "key", "left_anti")
-    links = _alike(_close(few, few).where("a < b"), docs, lines)
+    links = _linking(_close(few, few).where("a < b"), lines)
     rest = keyed.join(crowds, "key").select("*", F.lit(False).alias("matched"), F.lit(1).cast("long").alias("share"))
     rest = cut_lineage(rest)
     while not rest.isEmpty():
@@ -188,7 +184,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         rest = rest.join(sizes, "key").select("key", "whole", "fingerprint", "matched", now.alias("now"), share.alias("share"))
         rest = cut_lineage(rest)
         pairs = cut_lineage(_close(rest.where("now"), rest.where("not matched")).where("a != b"))
-        found = _alike(pairs, docs, lines)
+        found = _alike(pairs, lines)
         links = links.union(found)
         both = found.union(found.select("b", "a"))
         reached = pairs.join(both, ["a", "b"]).select("key", F.col("b").alias("whole"), F.lit(True).alias("hit")).distinct()
@@ -204,14 +200,15 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     docs = docs.where("doc is not null and text is not null")
     lines = cut_lineage(_lines(docs))
-    distinct = lines.groupBy("whole").agg(
+    known = lines.groupBy("whole").agg(
         F.first("fingerprint").alias("fingerprint"),
+        F.first("words").alias("words"),
         F.min(F.struct("doc", "line")).alias("place"),
         F.count("*").alias("copies"),
     )
-    distinct = cut_lineage(distinct)
-    groups = connected_groups(similar_lines(docs, distinct))
-    grouped = distinct.join(groups.toDF("whole", "group"), "whole", "left")
+    known = cut_lineage(known)
+    groups = connected_groups(similar_lines(known))
+    grouped = known.join(groups.toDF("whole", "group"), "whole", "left")
     grouped = grouped.withColumn("group", F.coalesce("group", "whole"))
     several = grouped.groupBy("group").agg(F.min("place").alias("kept"), F.sum("copies").alias("copies"))
     repeated = grouped.join(several.where("copies > 1").drop("copies"), "group").select("whole", "kept")

@@ -47,7 +47,7 @@ def edit_similarity(a, b):
 
 def expected_lines(texts):
     """The first of each group of lines that all pairs with two equal blocks link."""
-    _, _, _, prints, _ = lines.line_prints(pa.array(texts))
+    _, _, _, prints, *_ = lines.line_prints(pa.array(texts))
     edges = [64 * i // 6 for i in range(7)]
     parent = list(range(len(texts)))
 
