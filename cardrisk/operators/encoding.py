@@ -106,7 +106,12 @@ def indexers_from_vocabulary(vocab: DataFrame, categorical: list[str] = CATEGORI
     ]
 
 
-def encoder(train: DataFrame, categorical: list[str] = CATEGORICAL, vocab: DataFrame | None = None) -> PipelineModel:
+def encoder(
+    train: DataFrame,
+    categorical: list[str] = CATEGORICAL,
+    vocab: DataFrame | None = None,
+    numeric: list[str] = NUMERIC,
+) -> PipelineModel:
     """Fitted encoder: indexers, one-hot encoder and assembler into ``features``.
 
     Each indexer keeps one extra index for unseen values; dropping the last one-hot slot
@@ -119,7 +124,7 @@ def encoder(train: DataFrame, categorical: list[str] = CATEGORICAL, vocab: DataF
         outputCols=[vector_col(c) for c in categorical],
         dropLast=True,
     ).fit(indexed)
-    assembler = VectorAssembler(inputCols=[vector_col(c) for c in categorical] + NUMERIC, outputCol="features")
+    assembler = VectorAssembler(inputCols=[vector_col(c) for c in categorical] + numeric, outputCol="features")
     return PipelineModel(stages=[*indexers, one_hot, assembler])
 
 

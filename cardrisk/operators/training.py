@@ -7,14 +7,14 @@ saving or loading moves encoder and classifier together.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators import balancing
-from cardrisk.operators.encoding import CATEGORICAL, encoder, running_total, vocabulary
+from cardrisk.operators.encoding import CATEGORICAL, NUMERIC, encoder, running_total, vocabulary
 
 # Random forest settings: 20 trees of depth 5 with up to 700 bins per feature.
 FOREST_TREES = 20
@@ -84,12 +84,16 @@ def fit_model(
     classifier: str = "forest",
     categorical: list[str] = CATEGORICAL,
     vocab: DataFrame | None = None,
+    numeric: list[str] = NUMERIC,
+    preparation: Transformer | None = None,
 ) -> PipelineModel:
     """Fit encoder and classifier on ``train`` (training feature rows with labels 0/1).
 
     ``strategy`` picks the class balancing (see ``cardrisk.operators.balancing``).
+    ``preparation`` is applied to the rows first and becomes part of the model.
     """
-    enc = encoder(train, categorical, vocab if vocab is not None else vocabulary(train, categorical))
+    train = preparation.transform(train) if preparation else train
+    enc = encoder(train, categorical, vocab if vocab is not None else vocabulary(train, categorical), numeric)
     encoded = enc.transform(train)
     if strategy == "weight":
         data, weight = balancing.with_class_weight(encoded), "weight"
@@ -105,7 +109,7 @@ def fit_model(
         raise ValueError(f"unknown balancing strategy {strategy!r}")
     estimator = forest(weight) if classifier == "forest" else logistic_regression(weight)
     fitted = estimator.fit(spread_for_fit(labelled_vectors(data)))
-    return PipelineModel(stages=[*enc.stages, fitted])
+    return PipelineModel(stages=[*([preparation] if preparation else []), *enc.stages, fitted])
 
 
 def fraud_probability(probability: str = "probability") -> Column:

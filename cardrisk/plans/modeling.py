@@ -286,11 +286,12 @@ def undersample_majority(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- models
 
 
-def model_store(spark: SparkSession, tables_dir: str) -> ModelStore:
-    """The model location of one input folder, below the shared checkpoint folder."""
+def model_store(spark: SparkSession, tables_dir: str, kind: str = "") -> ModelStore:
+    """The location of one kind of model for an input folder, below the shared checkpoint
+    folder."""
     folder = HadoopFiles(spark).qualified(tables_dir)
     key = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
-    return ModelStore(spark, job_dir(spark, "models", MODEL_LAYOUT, key))
+    return ModelStore(spark, job_dir(spark, "models", MODEL_LAYOUT, key + kind))
 
 
 def fit_and_evaluate(spark, tables_dir, history=None, strategy="weight", classifier="forest", holders=None):
@@ -300,9 +301,14 @@ def fit_and_evaluate(spark, tables_dir, history=None, strategy="weight", classif
     they are kept in memory for the job (a lost executor recomputes its share) and
     released once the one-row metrics table is written.
     """
-    rows = split_rows(spark, tables_dir, history, holders).persist(StorageLevel.MEMORY_AND_DISK)
+    return fit_and_measure(split_rows(spark, tables_dir, history, holders), strategy=strategy, classifier=classifier)
+
+
+def fit_and_measure(rows: DataFrame, **settings) -> tuple[PipelineModel, DataFrame]:
+    """(model, holdout metrics) of rows with a ``split``; ``settings`` as of ``fit_model``."""
+    spark, rows = rows.sparkSession, rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = training.fit_model(rows.where(F.col("split") == "train"), strategy, classifier)
+        model = training.fit_model(rows.where(F.col("split") == "train"), **settings)
         predictions = training.scored(model, rows.where(F.col("split") == "test"))
         path = fresh_dir(spark, "metrics")
         training.holdout_metrics(predictions).coalesce(1).write.parquet(path)
@@ -317,11 +323,15 @@ def train_and_save(
     """Fit the fraud model, save encoder and classifier together as a new committed
     version (only after the fit succeeded), and keep the holdout metrics with it."""
     store = store or model_store(spark, tables_dir)
-    model, metrics = fit_and_evaluate(spark, tables_dir, history, holders=holders)
+    version = save_with_metrics(store, *fit_and_evaluate(spark, tables_dir, history, holders=holders))
+    return spark.read.parquet(f"{store.root}/metrics/{version}")
+
+
+def save_with_metrics(store: ModelStore, model: PipelineModel, metrics: DataFrame) -> str:
+    """Save a fitted model as a new version, with its holdout metrics beside it."""
     version = store.save(model)
-    path = f"{store.root}/metrics/{version}"
-    metrics.write.parquet(path)
-    return spark.read.parquet(path)
+    metrics.write.parquet(f"{store.root}/metrics/{version}")
+    return version
 
 
 def saved_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
@@ -449,3 +459,40 @@ def retrain_replaces_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return spark.createDataFrame(rows, schema)
 
+
+
+#: The last months of the history, on which a new model has to prove itself.
+PROMOTION_DATE = "2025-04-01"
+
+
+def promote_if_better(store: ModelStore, new: PipelineModel, rows: DataFrame) -> dict[str, float | None]:
+    """Let ``new`` replace the model that serves in ``store`` if it ranks the fraud among
+    ``rows`` better. Returns the area under the ROC curve of both: null where ``rows`` lack
+    a class, in which case the serving model stays."""
+    version = store.latest_version()
+    quality = {
+        name: training.exact_auc(training.scored(model, rows), "fraud_margin", "is_fraud").select("auc").first()
+        for name, model in (("saved", store.load()), ("new", new))
+    }
+    quality = {name: row and row.auc for name, row in quality.items()}
+    if None not in quality.values() and quality["new"] > quality["saved"]:
+        store.replace(new, measured_against=version)
+    return quality
+
+
+def promote_better_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain on newer history and let the new model serve only if it ranks the newest
+    transactions better than the saved one, which never saw 2025."""
+    at = F.col("transaction_time")
+    rows = encoding.complete_labelled(inputs.training_rows(spark, tables_dir)).where(at.isNotNull())
+    rows = cut_lineage(rows)
+    newest = rows.where(at >= F.lit(PROMOTION_DATE).cast("timestamp_ntz"))
+    parts = {"saved": rows.where(F.year(at) == 2024), "new": rows.where(at < F.lit(PROMOTION_DATE).cast("timestamp_ntz"))}
+    store = ModelStore(spark, fresh_dir(spark, "promotion"))
+    first = store.save(training.fit_model(parts["saved"]))
+    quality = promote_if_better(store, training.fit_model(parts["new"]), newest)
+    serving = "saved" if store.latest_version() == first else "new"
+    counts = newest.agg(F.count("*").alias("eval_rows"), F.count_if(F.col("is_fraud") == 1).alias("eval_frauds")).first()
+    table = [(name, parts[name].count(), *counts, quality[name], name == serving) for name in parts]
+    schema = "model string, train_rows bigint, eval_rows bigint, eval_frauds bigint, auc double, serving boolean"
+    return spark.createDataFrame(table, schema)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,18 @@ class HadoopFiles:
     def touch(self, path: str) -> None:
         self._fs(path).create(self._path(path), True).close()
 
+    def create_new(self, path: str) -> bool:
+        """Create an empty file; False if it exists. Of several writers one succeeds."""
+        if self.exists(path):
+            return False
+        try:
+            self._fs(path).create(self._path(path), False).close()
+        except Py4JJavaError:
+            if not self.exists(path):
+                raise
+            return False
+        return True
+
     def list_names(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []
@@ -74,6 +87,21 @@ class ModelStore:
         self.files.touch(f"{self._commits()}/{version}")
         return version
 
+    def replace(self, model: PipelineModel, measured_against: str) -> str | None:
+        """Save ``model`` as the successor of the version it was compared with.
+
+        Returns None and leaves the store as it is if another version serves by now, also
+        when two runs compare with the same version at once: one of them succeeds it.
+        """
+        version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        model.write().save(self.version_path(version))
+        if self.latest_version() != measured_against:
+            return None
+        if not self.files.create_new(f"{self.root}/succeeded/{measured_against}"):
+            return None
+        self.files.touch(f"{self._commits()}/{version}")
+        return version
+
     def load(self) -> PipelineModel:
         version = self.latest_version()
         if version is None:
