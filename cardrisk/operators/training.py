@@ -7,6 +7,8 @@ saving or loading moves encoder and classifier together.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -181,3 +183,69 @@ def holdout_metrics(predictions: DataFrame) -> DataFrame:
     cm = confusion_metrics(predictions).withColumn("_k", F.lit(1))
     auc = exact_auc(predictions, "fraud_margin", "is_fraud").withColumn("_k", F.lit(1))
     return cm.join(auc, "_k").select(*METRIC_COLUMNS)
+
+
+#: Resamples behind a confidence interval: its ends then lie within about half a percent
+#: point of the 2.5th and 97.5th percentile.
+RESAMPLES = 1000
+
+
+def _resampled_times(row_id: str, resample: str) -> Column:
+    """How often a resample draws a row: Poisson with mean 1, by a hash, so that rows are
+    drawn alike on every run and need not know of each other."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.col(row_id), F.col(resample)), 11) / float(1 << 53)
+    chance, below, times = math.exp(-1), math.exp(-1), F.lit(0)
+    for n in range(1, 12):
+        times += (draw >= below).cast("int")
+        chance /= n
+        below += chance
+    return times
+
+
+def metric_intervals(predictions: DataFrame, row_id: str = "trans_num", resamples: int = RESAMPLES) -> DataFrame:
+    """``metric, hits, cases, estimate, low, high``: accuracy, precision, recall and auc of
+    scored rows with their 95% bootstrap intervals, all resamples in one pass.
+
+    Rows with the same id are drawn together. Resample 0 is the data itself. Resamples in
+    which a metric is undefined don't count.
+    """
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(resamples))).alias("resample")
+    drawn = predictions.select(row_id, "is_fraud", "prediction", "fraud_margin", numbers)
+    times = F.when(F.col("resample") == 0, 1).otherwise(_resampled_times(row_id, "resample"))
+    drawn = drawn.withColumn("times", times).where("times > 0")
+    fraud = F.when(F.col("is_fraud") == 1, F.col("times")).otherwise(0)
+    scores = drawn.groupBy("resample", "fraud_margin", (F.col("prediction") == 1).alias("flagged")).agg(
+        F.sum(fraud).alias("pos"), F.sum(F.col("times") - fraud).alias("neg")
+    )
+    scores = running_total(scores, ["resample"], [F.asc("fraud_margin")], F.col("neg"), "upto")
+
+    def total(value: Column, name: str) -> Column:
+        return F.sum(value).alias(name)
+
+    flagged, pos, neg = F.col("flagged"), F.col("pos"), F.col("neg")
+    sums = scores.groupBy("resample").agg(
+        total(pos, "p"), total(neg, "n"), total(F.when(flagged, pos).otherwise(0), "tp"),
+        total(F.when(flagged, neg).otherwise(0), "fp"), total(pos * (F.col("upto") - 0.5 * neg), "wins"),
+    )
+    parts = {
+        "accuracy": ("tp + n - fp", "p + n"), "precision": ("tp", "tp + fp"), "recall": ("tp", "p"), "auc": ("wins", "p * n")
+    }
+    rows = F.array(*(
+        F.struct(F.lit(name).alias("metric"), F.expr(a).cast("double").alias("hits"), F.expr(b).cast("double").alias("cases"))
+        for name, (a, b) in parts.items()
+    ))
+    values = sums.select("resample", F.explode(rows).alias("m")).select("resample", "m.*")
+    values = values.withColumn("value", F.when(F.col("cases") > 0, F.col("hits") / F.col("cases")))
+    own = F.col("resample") == 0
+
+    def whole(name: str) -> Column:
+        counted = F.when(F.col("metric") != "auc", F.max(F.when(own, F.col(name))))
+        return counted.cast("long").alias(name)
+
+    ends = F.percentile(F.when(~own, F.col("value")), F.array(F.lit(0.025), F.lit(0.975)))
+    found = values.groupBy("metric").agg(
+        whole("hits"), whole("cases"), F.max(F.when(own, F.col("value"))).alias("estimate"), ends.alias("ends")
+    )
+    known = F.col("estimate").isNotNull()
+    low, high = (F.when(known, F.get("ends", F.lit(i))).alias(name) for i, name in enumerate(("low", "high")))
+    return found.select("metric", "hits", "cases", "estimate", low, high)

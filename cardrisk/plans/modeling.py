@@ -496,3 +496,9 @@ def promote_better_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = [(name, parts[name].count(), *counts, quality[name], name == serving) for name in parts]
     schema = "model string, train_rows bigint, eval_rows bigint, eval_frauds bigint, auc double, serving boolean"
     return spark.createDataFrame(table, schema)
+
+
+def holdout_metric_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved model's holdout metrics with 95% confidence intervals, to tell differences
+    between models from chance."""
+    return training.metric_intervals(training.scored(trained_model(spark, tables_dir), test_rows(spark, tables_dir)))

@@ -3,6 +3,7 @@ the transactions that analysts or a repeat run must look at again."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +12,13 @@ from cardrisk.operators import encoding, training
 from cardrisk.operators.encoding import NUMERIC, running_total
 from cardrisk.operators.joins import salted_join
 from cardrisk.plans import inputs
-from cardrisk.plans.modeling import train_rows, trained_model
+from cardrisk.plans.modeling import model_store, train_rows, trained_model
 from cardrisk.plans.scoring import complete, verdicts
 from cardrisk.plans.sql import CLASSIFIED_FEED, FEED_TIME, SCORING_FEATURES, SPLIT_ROWS, UNIQUE_TXNS
-from cardrisk.session import cut_lineage, fresh_dir
+from cardrisk.session import cut_lineage
 from cardrisk.sources import tables
+from cardrisk.sources.schemas import VERDICT_REPORT_COLUMNS
+from cardrisk.sources.snapshots import SnapshotTable
 
 
 def verdict_latency_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,20 +201,36 @@ def daily_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return queue.join(sizes, "day").select("day", "rank", "trans_num", *people, "fraud_score", "candidates")
 
 
-def append_missing_verdicts(rows: DataFrame, model, log: DataFrame, path: str) -> None:
-    """Append to the table at ``path`` a verdict for each row whose transaction has none
-    yet, neither in ``log`` nor there. A second run therefore appends nothing."""
-    spark = rows.sparkSession
-    there = spark.read.schema(verdicts(model, rows.limit(0)).schema).parquet(path)
-    done = log.unionByName(there, allowMissingColumns=True).where(F.col("fraud_or_non_fraud").isNotNull())
-    missing = cut_lineage(verdicts(model, rows.join(done.select("trans_num"), "trans_num", "left_anti")))
-    missing.write.mode("append").parquet(path)
+VERDICT_TABLE_SCHEMA = (
+    "verdict_seq long, trans_num string, scored_at timestamp, fraud_or_non_fraud string, cardNum string, "
+    "transaction_time timestamp_ntz, first string, last string, age double, category string, merchant string, amt double"
+)
+
+
+def append_missing_verdicts(table: SnapshotTable, rows: DataFrame, model: PipelineModel, log: DataFrame) -> None:
+    """Bring the verdict table up to date: first with the rows of the log it doesn't hold,
+    then with a verdict for each of ``rows`` whose transaction has none. Backfilled verdicts
+    have no ``verdict_seq``. A second run finds nothing to add and writes nothing."""
+
+    def append(batch: DataFrame) -> None:
+        batch = cut_lineage(batch)
+        if not batch.isEmpty():
+            filled = table.read().limit(0).unionByName(batch, allowMissingColumns=True)
+            table.merge(filled, lambda everything: everything)
+
+    append(log.join(table.read().select("verdict_seq"), "verdict_seq", "left_anti"))
+    done = table.read().where(F.col("fraud_or_non_fraud").isNotNull()).select("trans_num")
+    append(verdicts(model, rows.join(done, "trans_num", "left_anti")))
 
 
 def backfill_missing_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdicts for the feed transactions that the scoring stream missed."""
+    """Verdicts for the feed transactions that the scoring stream missed. They are added to
+    a lasting verdict table for the input folder, which also holds the stream's verdicts."""
     model, rows = trained_model(spark, tables_dir), scoreable_transactions(spark, tables_dir)
-    log, path = tables.read_verdict_log(spark, tables_dir), fresh_dir(spark, "backfilled-verdicts")
-    verdicts(model, rows.limit(0)).write.parquet(path)
-    append_missing_verdicts(rows, model, log, path)
-    return spark.read.parquet(path)
+    table = verdict_table(spark, tables_dir)
+    append_missing_verdicts(table, rows, model, tables.read_verdict_log(spark, tables_dir))
+    return table.read().where(F.col("verdict_seq").isNull()).select(*VERDICT_REPORT_COLUMNS)
+
+
+def verdict_table(spark: SparkSession, tables_dir: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{model_store(spark, tables_dir, '-verdicts').root}", VERDICT_TABLE_SCHEMA)

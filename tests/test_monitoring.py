@@ -38,13 +38,14 @@ def test_review_queue_ranks_each_day(spark, small):
         assert day == sorted(day, key=lambda r: (-r.fraud_score, r.trans_num))
 
 
-def test_backfill_scores_each_missed_transaction_once(spark, small, tmp_path):
-    found = monitoring.backfill_missing_verdicts(spark, small)
-    log = tables.read_verdict_log(spark, small)
-    rows, model = monitoring.scoreable_transactions(spark, small), modeling.saved_model(spark, small)
+def test_backfill_scores_each_missed_transaction_once(spark, small):
+    found = monitoring.backfill_missing_verdicts(spark, small).collect()
+    log, rows = tables.read_verdict_log(spark, small), monitoring.scoreable_transactions(spark, small)
     seen = {r.trans_num for r in log.where(F.col("fraud_or_non_fraud").isNotNull()).collect()}
-    assert sorted(r.trans_num for r in found.collect()) == sorted({r.trans_num for r in rows.collect()} - seen)
-    path = str(tmp_path / "verdicts")
-    found.write.parquet(path)
-    monitoring.append_missing_verdicts(rows, model, log, path)
-    assert spark.read.parquet(path).count() == found.count()
+    assert sorted(r.trans_num for r in found) == sorted({r.trans_num for r in rows.collect()} - seen)
+    table = monitoring.verdict_table(spark, small)
+    version = table.current_version()
+    assert set(monitoring.backfill_missing_verdicts(spark, small).collect()) == set(found)
+    assert table.current_version() == version and table.read().count() == log.count() + len(found)
+    kept = table.read().where("verdict_seq is not null").select(*log.columns)
+    assert set(kept.collect()) == set(log.collect())
