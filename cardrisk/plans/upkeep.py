@@ -16,7 +16,7 @@ from cardrisk.operators.cardholders import current_cardholders
 from cardrisk.operators import features as feats
 from cardrisk.plans import inputs
 from cardrisk.plans.features import stand_in_prediction
-from cardrisk.session import fresh_dir
+from cardrisk.session import cut_lineage, fresh_dir
 from cardrisk.sources import schemas
 from cardrisk.sources.snapshots import SnapshotTable
 from cardrisk.plans.sql import SCORING_FEATURES, TRAINING_FEATURES
@@ -153,14 +153,15 @@ VERDICT_BATCHES = 4
 
 def upsert_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict table fed by successive scoring batches of the feed (by feed_seq range),
-    one verdict per transaction."""
+    one verdict per transaction. The first batch comes again at the end, as after a restart,
+    and changes nothing."""
     table = verdict_table(spark, fresh_dir(spark, "verdicts"))
     lines = inputs.parsed_lines(spark, tables_dir)
     holders = inputs.cardholders(spark, tables_dir)
     lo, hi = inputs.feed(spark, tables_dir).agg(F.min("feed_seq"), F.max("feed_seq")).first()
     if lo is not None:
         step = (hi - lo) // VERDICT_BATCHES + 1
-        for start in range(lo, hi + 1, step):
+        for start in [*range(lo, hi + 1, step), lo]:
             batch = lines.where((F.col("feed_seq") >= start) & (F.col("feed_seq") < start + step))
             merge_verdicts(table, stand_in_verdicts(batch.where(F.col("trans_num").isNotNull()), holders))
     return table.read().select(*schemas.VERDICT_REPORT_COLUMNS)
@@ -210,13 +211,15 @@ def read_feature_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def backfill_feature_table_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill the monthly-partitioned training feature table, then re-run its latest
-    month, which replaces that partition only."""
+    """Backfill the training feature table month by month, then one month once more. Each
+    run replaces the partition of its month only."""
     path = fresh_dir(spark, "feature-table")
-    rows = inputs.training_rows(spark, tables_dir)
-    backfill_features(rows, path)
-    latest = read_feature_table(spark, path).agg(F.max("month")).first()[0]
-    backfill_features(rows, path, [latest])
+    rows = cut_lineage(inputs.training_rows(spark, tables_dir))
+    months = [r.month for r in rows.select(F.date_format("transaction_time", "yyyy-MM").alias("month")).distinct().collect()]
+    for month in months + months[:1]:
+        backfill_features(rows, path, [month])
+    if not months:
+        backfill_features(rows, path)
     return read_feature_table(spark, path).select(
         "month", "trans_num", "cardNum", "age", "category", "merchant", "distance", "amt", "is_fraud"
     )
