@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from cardrisk.llm.graph import connected_groups
 from cardrisk.llm.grams import SPREAD, distinct
 from cardrisk.llm.words import slices, word_table
-from cardrisk.session import cut_lineage, ship_package
+from cardrisk.session import fresh_dir, ship_package
 
 #: Six blocks give fifteen keys of about 21 bits, which suits up to some 10^8 distinct
 #: lines; for more, keys of three blocks out of seven or eight share fewer unlike lines.
@@ -51,6 +51,14 @@ NOT_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 _SPREAD_BITS = np.array([sum((b >> i & 1) << 8 * i for i in range(8)) for b in range(256)], np.uint64)
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows as a compressed table in the shared folder. Joins know its size, so they
+    send small tables around instead of shuffling the large side."""
+    folder = fresh_dir(rows.sparkSession, "lines")
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def majority_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each run of hashes that begins at ``starts``, the bits set in over half."""
     lengths = np.diff(starts, append=len(hashes))
@@ -133,45 +141,52 @@ def _keys() -> Column:
 
 
 def _close(first: DataFrame, others: DataFrame) -> DataFrame:
-    """``key, a, b`` of lines under a key whose fingerprints are close enough."""
-    pairs = first.select("key", F.col("whole").alias("a"), F.col("fingerprint").alias("print")).join(others, "key")
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("fingerprint"))) <= FAR_BITS
-    return pairs.where(near).select("key", "a", F.col("whole").alias("b"))
+    """``key, a, b`` of lines under a key whose fingerprints are close enough.
+
+    Both sides keep their column names, so that a table joined with itself is shuffled
+    once. Spark takes a line's exploded keys for one row, hence the hint: they are too
+    many to broadcast."""
+    near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= FAR_BITS
+    pairs = first.alias("a").hint("merge").join(others.alias("b"), (F.col("a.key") == F.col("b.key")) & near)
+    return pairs.select("a.key", F.col("a.whole").alias("a"), F.col("b.whole").alias("b"))
 
 
-def _alike(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct pairs ``a, b`` whose edit similarity is high enough."""
+def _alike(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The distinct pairs ``a, b`` whose edit similarity is high enough, by ``whole, words``."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    words = lines.select("whole", "words")
     compared = pairs.join(words.toDF("a", "words"), "a").join(words.toDF("b", "other"), "b")
     limit = f"cast(greatest(length(words), length(other)) * {1 - SIMILARITY:.3f} as int)"
     fits = f"abs(length(words) - length(other)) <= {limit} and levenshtein(words, other, {limit}) >= 0"
-    return cut_lineage(compared.where(fits).select("a", "b"))
+    return _written(compared.where(fits).select("a", "b"))
 
 
-def _linking(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _linking(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """Pairs that are alike and connect the same lines as all that are. Each line is first
     compared with its least partner, and then only with lines outside its group."""
-    pairs = cut_lineage(pairs.select("a", "b").distinct())
-    links = _alike(pairs.groupBy("b").agg(F.min("a").alias("a")), lines)
+    links = _alike(pairs.groupBy("b").agg(F.min("a").alias("a")), words)
     groups = connected_groups(links)
     for end in ("a", "b"):
         pairs = pairs.join(groups.toDF(end, f"{end}_group"), end, "left")
     apart = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
-    return links.union(_alike(pairs.where(apart), lines))
+    return links.union(_alike(pairs.where(apart), words))
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Links ``a, b`` between distinct lines, given as ``whole, fingerprint, words``, that
-    connect the same lines as all links between them do."""
-    known = lines.where("fingerprint is not null").select("whole", "fingerprint")
+def similar_lines(known: DataFrame, lines: DataFrame) -> DataFrame:
+    """Links ``a, b`` between distinct lines, given as ``whole, fingerprint``, that connect
+    the same lines as all links between them do. ``lines`` has their ``words``, which are
+    read for lines that are compared with others."""
+    known = known.where("fingerprint is not null").select("whole", "fingerprint")
     keyed = known.select(F.explode(_keys()).alias("key"), "whole", "fingerprint")
     sample = keyed.where(F.pmod("whole", F.lit(SAMPLE)) == 0)
-    crowds = cut_lineage(sample.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > FEW // SAMPLE).select("key"))
+    crowds = _written(sample.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > FEW // SAMPLE).select("key"))
     few = keyed.join(crowds, "key", "left_anti")
-    links = _linking(_close(few, few).where("a < b"), lines)
+    near = _written(_close(few, few).where("a < b").select("a", "b").distinct())
     rest = keyed.join(crowds, "key").select("*", F.lit(False).alias("matched"), F.lit(1).cast("long").alias("share"))
-    rest = cut_lineage(rest)
+    rest = _written(rest)
+    compared = near.select("a").union(near.select("b")).union(rest.select("whole")).toDF("whole")
+    words = lines.select("whole", "words").join(compared, "whole", "left_semi")
+    words = _written(words.groupBy("whole").agg(F.first("words").alias("words")))
+    links = _linking(near, words)
     while not rest.isEmpty():
         sizes = rest.groupBy("key").agg(
             F.count("*").alias("size"), F.count_if("matched").alias("found"), F.min("whole").alias("least")
@@ -182,15 +197,15 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         now = (F.col("size") <= FEW) | F.when(F.col("found") > 0, some).otherwise(F.col("whole") == F.col("least"))
         share = F.when(F.col("found") > 0, F.col("share") * 16).otherwise(1)
         rest = rest.join(sizes, "key").select("key", "whole", "fingerprint", "matched", now.alias("now"), share.alias("share"))
-        rest = cut_lineage(rest)
-        pairs = cut_lineage(_close(rest.where("now"), rest.where("not matched")).where("a != b"))
-        found = _alike(pairs, lines)
+        rest = _written(rest)
+        pairs = _written(_close(rest.where("now"), rest.where("not matched")).where("a != b"))
+        found = _alike(pairs, words)
         links = links.union(found)
         both = found.union(found.select("b", "a"))
         reached = pairs.join(both, ["a", "b"]).select("key", F.col("b").alias("whole"), F.lit(True).alias("hit")).distinct()
         rest = rest.where("not now").join(reached, ["key", "whole"], "left")
         rest = rest.select("key", "whole", "fingerprint", F.expr("matched or hit is not null").alias("matched"), "share")
-        rest = cut_lineage(rest.join(rest.where("not matched").select("key").distinct(), "key", "left_semi"))
+        rest = _written(rest.join(rest.where("not matched").select("key").distinct(), "key", "left_semi"))
     return links
 
 
@@ -199,15 +214,14 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     which stays elsewhere, or earlier in the same document."""
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     docs = docs.where("doc is not null and text is not null")
-    lines = cut_lineage(_lines(docs))
+    lines = _written(_lines(docs))
     known = lines.groupBy("whole").agg(
         F.first("fingerprint").alias("fingerprint"),
-        F.first("words").alias("words"),
         F.min(F.struct("doc", "line")).alias("place"),
         F.count("*").alias("copies"),
     )
-    known = cut_lineage(known)
-    groups = connected_groups(similar_lines(known))
+    known = _written(known)
+    groups = connected_groups(similar_lines(known, lines))
     grouped = known.join(groups.toDF("whole", "group"), "whole", "left")
     grouped = grouped.withColumn("group", F.coalesce("group", "whole"))
     several = grouped.groupBy("group").agg(F.min("place").alias("kept"), F.sum("copies").alias("copies"))
@@ -221,7 +235,7 @@ def without_repeated_lines(
 ) -> DataFrame:
     """``docs`` with one occurrence of each group of like lines left in the texts.
     ``removed`` names a column for the number of lines taken from each document."""
-    gone = repeated_lines(docs, doc_id, text).toDF("_doc", "_gone")
+    gone = _written(repeated_lines(docs, doc_id, text)).toDF("_doc", "_gone")
     joined = docs.join(gone, F.col(doc_id) == F.col("_doc"), "left")
     kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_gone", i.cast("long")))
     cleaned = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
