@@ -151,6 +151,12 @@ def _close(first: DataFrame, others: DataFrame) -> DataFrame:
     return pairs.select("a.key", F.col("a.whole").alias("a"), F.col("b.whole").alias("b"))
 
 
+def _words(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``whole, words`` of the wanted lines, once each."""
+    found = lines.select("whole", "words").join(wanted.distinct().toDF("whole"), "whole", "left_semi")
+    return _written(found.groupBy("whole").agg(F.first("words").alias("words")))
+
+
 def _alike(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """The distinct pairs ``a, b`` whose edit similarity is high enough, by ``whole, words``."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -183,10 +189,8 @@ def similar_lines(known: DataFrame, lines: DataFrame) -> DataFrame:
     near = _written(_close(few, few).where("a < b").select("a", "b").distinct())
     rest = keyed.join(crowds, "key").select("*", F.lit(False).alias("matched"), F.lit(1).cast("long").alias("share"))
     rest = _written(rest)
-    compared = near.select("a").union(near.select("b")).union(rest.select("whole")).toDF("whole")
-    words = lines.select("whole", "words").join(compared, "whole", "left_semi")
-    words = _written(words.groupBy("whole").agg(F.first("words").alias("words")))
-    links = _linking(near, words)
+    links = _linking(near, _words(lines, near.select("a").union(near.select("b"))))
+    crowded = _words(lines, rest.select("whole"))
     while not rest.isEmpty():
         sizes = rest.groupBy("key").agg(
             F.count("*").alias("size"), F.count_if("matched").alias("found"), F.min("whole").alias("least")
@@ -199,7 +203,7 @@ def similar_lines(known: DataFrame, lines: DataFrame) -> DataFrame:
         rest = rest.join(sizes, "key").select("key", "whole", "fingerprint", "matched", now.alias("now"), share.alias("share"))
         rest = _written(rest)
         pairs = _written(_close(rest.where("now"), rest.where("not matched")).where("a != b"))
-        found = _alike(pairs, words)
+        found = _alike(pairs, _words(crowded, pairs.select("a").union(pairs.select("b"))))
         links = links.union(found)
         both = found.union(found.select("b", "a"))
         reached = pairs.join(both, ["a", "b"]).select("key", F.col("b").alias("whole"), F.lit(True).alias("hit")).distinct()
