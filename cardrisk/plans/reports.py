@@ -91,7 +91,7 @@ SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, {_RATE_COLUMNS} FROM t
 DISTANCE_BANDS = [("0-25", 0), ("25-50", 25), ("50-100", 50), ("100-250", 100), ("250-500", 250), ("500+", 500)]
 
 
-def _distance_band(distance):
+def distance_band(distance):
     expr = None
     for (label, _), (_, upper) in zip(DISTANCE_BANDS, DISTANCE_BANDS[1:]):
         cond = distance < upper
@@ -101,7 +101,7 @@ def _distance_band(distance):
 
 def fraud_rate_by_distance_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud rate and mean amount per band of home-to-merchant distance."""
-    rows = inputs.training_rows(spark, tables_dir).withColumn("band", _distance_band(F.col("distance")))
+    rows = inputs.training_rows(spark, tables_dir).withColumn("band", distance_band(F.col("distance")))
     return (
         rows.groupBy("band")
         .agg(
