@@ -12,6 +12,7 @@ from cardrisk.functions.text import normalize_category
 from cardrisk.plans.modeling import split_rows
 from cardrisk.plans.reports import distance_band
 from cardrisk.plans.sql import SPLIT_ROWS
+from cardrisk.session import cut_lineage
 
 ATTRIBUTES = ["category", "part_of_day", "amt_band", "distance_band"]
 COUNTS = ["train_rows", "train_frauds", "holdout_rows", "holdout_frauds"]
@@ -45,10 +46,10 @@ def fraud_rules(rows: DataFrame) -> DataFrame:
     Shares are compared as products of whole numbers.
     """
     train, fraud = F.col("split") == "train", F.col("is_fraud") == 1
-    cells = rows.groupBy(*ATTRIBUTES).agg(*(
+    cells = cut_lineage(rows.groupBy(*ATTRIBUTES).agg(*(
         F.count_if(condition).cast("decimal(19,0)").alias(name)
         for name, condition in zip(COUNTS, (train, train & fraud, ~train, ~train & fraud), strict=True)
-    ))
+    )))
     sets = [(c, _of(c)) for size in range(1, len(ATTRIBUTES) + 1) for c in combinations(ATTRIBUTES, size)]
     matching = F.array(*(F.when(F.greatest(*(F.col(a).isNull().cast("int") for a in c), F.lit(0)) == 0, rule) for c, rule in sets))
     rules = cells.select(F.explode(F.array_compact(matching)).alias("rule"), *COUNTS).groupBy("rule")
