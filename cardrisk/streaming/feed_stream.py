@@ -35,11 +35,13 @@ BATCH_COLUMN = "batch"
 
 
 def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
-    """Feed rows of the Parquet files matching ``pattern`` in ``folder``, as a stream."""
-    reader = spark.readStream.schema(TXN_FEED).option("pathGlobFilter", pattern)
+    """Feed rows of the Parquet files matching ``pattern`` in ``folder``, as a stream. A
+    table that is itself a folder of files, as Spark writes it, counts as one match."""
+    reader = spark.readStream.schema(TXN_FEED)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # braces make a path pattern of any name; a plain path would have to be a folder
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
 
 
 def first_arrival_updates(lines: DataFrame) -> DataFrame:

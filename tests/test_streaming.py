@@ -135,3 +135,15 @@ def test_stream_tables_match_sql(spark, medium, name):
     from tests.compare import assert_same_rows
 
     assert_same_rows(getattr(streams, name)(spark, medium), getattr(streams, name.upper() + "_SQL"), medium)
+
+
+@pytest.mark.parametrize("name", [
+    "stream_dedupe_feed",
+])
+def test_the_feed_streams_from_a_table_of_many_files(spark, small, tmp_path, name):
+    from cardrisk.plans import streams
+
+    inputs.feed(spark, small).repartition(3).write.parquet(str(tmp_path / "txn_feed.parquet"))
+    want = getattr(streams, name)(spark, small)
+    assert want.count() > 0
+    assert _rows(getattr(streams, name)(spark, str(tmp_path))) == _rows(want)
