@@ -140,6 +140,7 @@ def test_stream_tables_match_sql(spark, medium, name):
 @pytest.mark.parametrize("name", [
     "stream_dedupe_feed",
     "stream_hourly_volume",
+    "stream_card_spend_totals",
 ])
 def test_the_feed_streams_from_a_table_of_many_files(spark, small, tmp_path, name):
     from cardrisk.plans import streams
