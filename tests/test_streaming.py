@@ -141,6 +141,7 @@ def test_stream_tables_match_sql(spark, medium, name):
     "stream_dedupe_feed",
     "stream_hourly_volume",
     "stream_card_spend_totals",
+    "stream_card_velocity_alerts",
 ])
 def test_the_feed_streams_from_a_table_of_many_files(spark, small, tmp_path, name):
     from cardrisk.plans import streams
