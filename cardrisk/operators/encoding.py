@@ -128,6 +128,16 @@ def encoder(
     return PipelineModel(stages=[*indexers, one_hot, assembler])
 
 
+def filled_slots(categorical: list[str], sizes: list[int]) -> list[Column]:
+    """Per indexed feature the one-hot slot that a row fills, NULL for a value not seen."""
+    slots, base = [], 0
+    for c, size in zip(categorical, sizes):
+        index = F.col(index_col(c)).cast("int")
+        slots.append(F.when(index < size, index + base))
+        base += size
+    return slots
+
+
 def model_vocabulary(model: PipelineModel) -> list[tuple[str, list[str]]]:
     """(feature, labels) of each indexer stage of a fitted model, in vector order."""
     return [(st.getInputCol(), list(st.labels)) for st in model.stages if isinstance(st, StringIndexerModel)]

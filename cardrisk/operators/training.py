@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators import balancing
-from cardrisk.operators.encoding import CATEGORICAL, NUMERIC, encoder, running_total, vocabulary
+from cardrisk.operators.encoding import (
+    CATEGORICAL,
+    NUMERIC,
+    encoder,
+    filled_slots,
+    model_vocabulary,
+    running_total,
+    vocabulary,
+)
+from cardrisk.operators.sparse_forest import fit_forest
 
 # Random forest settings: 20 trees of depth 5 with up to 700 bins per feature.
 FOREST_TREES = 20
@@ -70,6 +79,10 @@ def labelled_vectors(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("label", F.col("is_fraud").cast("double"))
 
 
+def fit_tasks(df: DataFrame) -> int:
+    return FIT_TASKS + df.count() // ROWS_PER_FIT_TASK
+
+
 def spread_for_fit(df: DataFrame) -> DataFrame:
     """Deal and order the rows of an iterative fit by their ``features``.
 
@@ -77,7 +90,7 @@ def spread_for_fit(df: DataFrame) -> DataFrame:
     the same rows give the same model on every cluster.
     """
     key = F.xxhash64("features")
-    return df.repartition(FIT_TASKS + df.count() // ROWS_PER_FIT_TASK, key).sortWithinPartitions(key)
+    return df.repartition(fit_tasks(df), key).sortWithinPartitions(key)
 
 
 def fit_model(
@@ -109,8 +122,13 @@ def fit_model(
         data, weight = encoded, None
     else:
         raise ValueError(f"unknown balancing strategy {strategy!r}")
-    estimator = forest(weight) if classifier == "forest" else logistic_regression(weight)
-    fitted = estimator.fit(spread_for_fit(labelled_vectors(data)))
+    if classifier == "forest" and strategy != "centroid":
+        sizes = [len(labels) for _, labels in model_vocabulary(enc)]
+        slots = filled_slots(categorical, sizes)
+        fitted = fit_forest(forest(weight), data, slots, numeric, sum(sizes) + len(numeric), fit_tasks(data))
+    else:
+        estimator = forest(weight) if classifier == "forest" else logistic_regression(weight)
+        fitted = estimator.fit(spread_for_fit(labelled_vectors(data)))
     return PipelineModel(stages=[*([preparation] if preparation else []), *enc.stages, fitted])
 
 
