@@ -16,6 +16,7 @@ from cardrisk.functions.timestamps import epoch_seconds_ntz, transaction_timesta
 from cardrisk.operators import sequences as seq
 from cardrisk.plans import inputs
 from cardrisk.plans.sql import UNIQUE_TXNS, haversine
+from cardrisk.session import cut_lineage
 
 # A card's transactions ordered by time, then id; rows without a time are left out.
 _ORDERED = f"""
@@ -36,7 +37,11 @@ def timed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def card_velocity_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each transaction: count and amount of the card's transactions in the hour
     up to and including it."""
-    rows = seq.chunked(timed_transactions(spark, tables_dir))
+    return _velocity(timed_transactions(spark, tables_dir))
+
+
+def _velocity(timed: DataFrame) -> DataFrame:
+    rows = seq.chunked(timed)
     scored = seq.with_recent_window(
         rows, 3600, {"txns_1h": F.count(F.lit(1)), "amount_1h": F.sum("amt")}
     )
@@ -54,7 +59,11 @@ WINDOW w AS (PARTITION BY cc_num ORDER BY epoch(transaction_time) RANGE BETWEEN
 
 def time_since_previous_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each transaction: seconds since the card's previous transaction."""
-    rows = seq.with_previous(seq.chunked(timed_transactions(spark, tables_dir)), ["_ts"])
+    return _gaps(timed_transactions(spark, tables_dir))
+
+
+def _gaps(timed: DataFrame) -> DataFrame:
+    rows = seq.with_previous(seq.chunked(timed), ["_ts"])
     return rows.select("trans_num", "cc_num", (F.col("_ts") - F.col("_prev._ts")).cast("bigint").alias("seconds_since_prev"))
 
 
@@ -69,7 +78,11 @@ FROM k
 
 def amount_vs_card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard score of each amount against the card's own earlier amounts."""
-    rows = seq.chunked(timed_transactions(spark, tables_dir).where(F.col("amt").isNotNull()))
+    return _amount_scores(timed_transactions(spark, tables_dir))
+
+
+def _amount_scores(timed: DataFrame) -> DataFrame:
+    rows = seq.chunked(timed.where(F.col("amt").isNotNull()))
     stats = seq.with_prior_stats(rows, "amt")
     z = F.when(F.col("prior_std") > 0, (F.col("amt") - F.col("prior_mean")) / F.col("prior_std"))
     return stats.select("trans_num", "cc_num", "prior_count", "prior_mean", "prior_std", z.alias("zscore"))
@@ -163,7 +176,11 @@ def first_time_merchant_for_card(spark: SparkSession, tables_dir: str) -> DataFr
     ``min`` and marked by a join on the transaction id, which is unique and evenly
     spread; no window holds a whole card.
     """
-    rows = timed_transactions(spark, tables_dir).where(F.col("merchant").isNotNull())
+    return _new_merchants(timed_transactions(spark, tables_dir))
+
+
+def _new_merchants(timed: DataFrame) -> DataFrame:
+    rows = timed.where(F.col("merchant").isNotNull())
     firsts = (
         rows.groupBy("cc_num", "merchant")
         .agg(F.min(F.struct("transaction_time", "trans_num")).alias("first"))
@@ -267,19 +284,26 @@ def card_behaviour_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     transaction, the amount's standard score against the card's history, and whether the
     merchant is new for the card. Signals that need an amount or a merchant are NULL for
     transactions without one. All joins are on the unique, evenly spread transaction id.
+
+    The repeats are dropped once for all signals, and numbers in the order of the ids stand
+    for these, so that the shuffles of the signals carry no long texts.
     """
-    base = timed_transactions(spark, tables_dir).select("trans_num", "cc_num")
-    velocity = card_velocity_1h(spark, tables_dir).drop("cc_num")
-    gap = time_since_previous_transaction(spark, tables_dir).drop("cc_num")
-    score = amount_vs_card_history(spark, tables_dir).select("trans_num", "prior_count", "zscore")
-    novelty = first_time_merchant_for_card(spark, tables_dir).select("trans_num", "is_new_merchant")
+    timed = timed_transactions(spark, tables_dir).select("trans_num", "cc_num", "transaction_time", "merchant", "amt")
+    ordered = timed.repartitionByRange("trans_num").sortWithinPartitions("trans_num")
+    numbered = cut_lineage(ordered.withColumn("number", F.monotonically_increasing_id()))
+    base = numbered.select("number", "cc_num", F.col("trans_num").alias("id")).withColumnRenamed("number", "trans_num")
+    timed = numbered.drop("trans_num").withColumnRenamed("number", "trans_num")
+    velocity = _velocity(timed).drop("cc_num")
+    gap = _gaps(timed).drop("cc_num")
+    score = _amount_scores(timed).select("trans_num", "prior_count", "zscore")
+    novelty = _new_merchants(timed).select("trans_num", "is_new_merchant")
     return (
         base.join(velocity, "trans_num", "left")
         .join(gap, "trans_num", "left")
         .join(score, "trans_num", "left")
         .join(novelty, "trans_num", "left")
         .select(
-            "trans_num",
+            F.col("id").alias("trans_num"),
             "cc_num",
             "txns_1h",
             "amount_1h",

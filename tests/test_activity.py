@@ -39,6 +39,12 @@ def test_behaviour_features_agree_with_their_sources(spark, odd):
         assert rows[r.trans_num].seconds_since_prev == r.seconds_since_prev
 
 
+def test_behaviour_features_read_the_history_once(spark, small):
+    """The signals start from transactions whose repeats are already dropped."""
+    plan = activity.card_behaviour_features(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan ExistingRDD" in plan and "FileScan" not in plan
+
+
 def test_repeated_charges_band_join(spark):
     import datetime as dt
 
