@@ -7,10 +7,10 @@ blocks, as all do that differ in at most ``BLOCKS - 2`` bits, and differ in at m
 ``FAR_BITS`` bits overall, and if their edit similarity is at least ``SIMILARITY``, which
 counts inserted, deleted and replaced words. Of every connected group one occurrence stays.
 
-Under a pair of blocks that few lines share, all of them are compared. Where many do, as
-with thousands of near copies, one line is compared with all others, then the lines found
-with those still unmatched, and so on; only when a group is complete does the next one
-start. So no link is lost, and a large group costs a few comparisons a line.
+Under a pair of blocks only as many of the likely links are taken as connect the lines, so
+a large group of near copies gives one link a line. Likely are those whose words may be
+alike by the parity of their counts, since one edit changes at most two parities. Where such
+a link turns out wrong, all others around it are tried, so no link is lost.
 
 Blank lines stay. Documents stay, also when no line of theirs does; their text is then
 empty. Null texts stay null. Rows with the same id count as one document, and rows
@@ -39,14 +39,20 @@ from cardrisk.session import fresh_dir, ship_package
 BLOCKS = 6
 KEY_BLOCKS = 2
 FAR_BITS = 12
-#: Lines under one key that are all compared with each other at once.
-FEW = 64
-#: One in so many lines shows which keys have more.
+#: Lines under one key that are all compared with each other.
+FEW = 512
+#: Under keys with more, so many lines of a group are compared with all others at once.
 SAMPLE = 8
+#: Keyed lines and pairs of them that a task looks at together.
+BLOCK_LINES = 300_000
+BLOCK_PAIRS = 1_000_000
 SIMILARITY = 0.8
 MIN_WORDS = 5
 #: All characters of a line that are not part of its words.
 NOT_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+#: What shows whether two lines may be alike before their words are read.
+TRAIT_TYPES = "fingerprint long, parity long, more_parity long, length int"
+TRAITS = [column.split()[0] for column in TRAIT_TYPES.split(", ")]
 #: Bit i of a byte as a one in the i-th byte of a counter.
 _SPREAD_BITS = np.array([sum((b >> i & 1) << 8 * i for i in range(8)) for b in range(256)], np.uint64)
 
@@ -75,8 +81,8 @@ def majority_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def line_prints(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """For each line with words: its document, its number there, a hash of its normalised
-    text, its fingerprint, a string of one character for each word, and whether it has
-    enough words for these."""
+    text, its fingerprint, a string of one character for each word, whether it has enough
+    words for these, and the parities of the counts of its words, dealt to 128 bits."""
     lists = pc.split_pattern(texts, "\n")
     bounds = lists.offsets.to_numpy()
     table = word_table(lists.values)
@@ -88,7 +94,7 @@ def line_prints(texts: pa.Array) -> tuple[np.ndarray, ...]:
     line, words = line[words != 0], words[words != 0]
     if not len(line):
         none = np.zeros(0, np.int64)
-        return none, none, none, none, pa.array([], pa.string()), none > 0
+        return none, none, none, none, pa.array([], pa.string()), none > 0, (none, none)
     starts = np.flatnonzero(np.diff(line, prepend=-1))
     lengths = np.diff(starts, append=len(words))
     place = np.arange(len(words)) - np.repeat(starts, lengths)
@@ -100,30 +106,34 @@ def line_prints(texts: pa.Array) -> tuple[np.ndarray, ...]:
     once = distinct(line * len(known) + np.searchsorted(known, words))
     first = np.flatnonzero(np.diff(once // len(known), prepend=-1))
     prints = majority_bits(known[once % len(known)], first)
+    # Words of the same mark have the same bit.
+    bit = np.uint64(1) << (words & np.uint64(63))
+    upper = (words & np.uint64(64)) > 0
+    parity = tuple(np.bitwise_xor.reduceat(bit * half, starts).view(np.int64) for half in (upper, ~upper))
     marks = pa.array([chr(0x4E00 + h % 0x5000) for h in known.tolist()])
     edges = pa.array(np.append(starts, len(words)), pa.int32())
     marked = pc.binary_join(pa.ListArray.from_arrays(edges, marks.take(pa.array(np.searchsorted(known, words)))), "")
     document = np.searchsorted(bounds, line[starts], side="right") - 1
-    return document, line[starts] - bounds[document], whole, prints, marked, lengths >= MIN_WORDS
+    return document, line[starts] - bounds[document], whole, prints, marked, lengths >= MIN_WORDS, parity
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc, line, whole, fingerprint, words`` of all lines with words; the last two are
-    null for lines with few words."""
+    """``doc, line, whole, words`` of all lines with words, and what ``TRAITS`` names; these
+    and the words are null for lines with few words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(1)):
-                document, number, whole, prints, words, enough = line_prints(batch.column(1).slice(a, b - a))
+                document, number, whole, prints, words, enough, parity = line_prints(batch.column(1).slice(a, b - a))
                 ids = batch.column(0).slice(a, b - a).take(pa.array(document))
-                prints = pa.array(prints, pa.int64(), mask=~enough)
+                traits = [pa.array(values, pa.int64(), mask=~enough) for values in (prints, *parity)]
                 words = pc.if_else(pa.array(enough), words, None)
-                columns = [ids, pa.array(number, pa.int64()), pa.array(whole), prints, words]
-                yield pa.record_batch(columns, ["doc", "line", "whole", "fingerprint", "words"])
+                columns = [ids, pa.array(number, pa.int64()), pa.array(whole), words, *traits, pc.utf8_length(words)]
+                yield pa.record_batch(columns, ["doc", "line", "whole", "words", *TRAITS])
 
     ship_package(docs.sparkSession)
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc {kind}, line long, whole long, fingerprint long, words string")
+    return docs.mapInArrow(run, f"doc {kind}, line long, whole long, words string, {TRAIT_TYPES}")
 
 
 def _keys() -> Column:
@@ -140,15 +150,102 @@ def _keys() -> Column:
     return F.array(*keys)
 
 
-def _close(first: DataFrame, others: DataFrame) -> DataFrame:
-    """``key, a, b`` of lines under a key whose fingerprints are close enough.
+class KeyedLines:
+    """Lines in the order of their keys. Lines of one key and different groups are compared."""
+
+    def __init__(self, rows: pa.Table):
+        self.whole, self.group = (rows[c].to_numpy() for c in ("whole", "group"))
+        self.prints, *self.parity = (rows[c].to_numpy().view(np.uint64) for c in TRAITS[:3])
+        self.length = rows["length"].to_numpy()
+        keys = rows["key"].to_numpy()
+        self.starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
+        self.sizes = np.diff(self.starts, append=len(keys))
+
+    def likely(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether lines are close by fingerprint and may be alike by the parity of their words."""
+        edits = (np.maximum(self.length[a], self.length[b]) * round(1 - SIMILARITY, 3)).astype(np.int64)
+        odd = sum(np.bitwise_count(p[a] ^ p[b]).astype(np.int64) for p in self.parity)
+        far = np.bitwise_count(self.prints[a] ^ self.prints[b]) > FAR_BITS
+        return ~far & (odd <= 2 * edits) & (self.group[a] != self.group[b])
+
+    def pairs(self, most: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All likely pairs under keys of at most ``most`` lines."""
+        sizes = self.sizes if most is None else np.where(self.sizes <= most, self.sizes, 0)
+        ends, at, step = np.repeat(self.starts + sizes, self.sizes), np.arange(len(self.whole)), 0
+        found, n = [], 0
+        while len(at):
+            step += 1
+            at = at[at + step < ends[at]]
+            near = at[np.bitwise_count(self.prints[at] ^ self.prints[at + step]) <= FAR_BITS]
+            near = near[self.likely(near, near + step)]
+            found.append((near, near + step))
+            n += len(near)
+            if n >= BLOCK_PAIRS or not len(at):
+                yield tuple(map(np.concatenate, zip(*found, strict=True)))
+                found, n = [], 0
+
+    def crowd(self, start: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Likely pairs that connect the lines of a key: those found are compared with the
+        ones not yet found, until a group is complete and the next one starts."""
+        left, found = np.arange(start, start + size), np.zeros(0, np.int64)
+        while len(left):
+            if not len(found):
+                found, left = left[:1], left[1:]
+            now, found = found[:SAMPLE], found[SAMPLE:]
+            near = self.likely(now[:, None], left[None, :])
+            hit = near.any(axis=0)
+            if hit.any():
+                yield now[near[:, hit].argmax(axis=0)], left[hit]
+                found, left = np.concatenate([found, left[hit]]), left[~hit]
+
+    def connecting(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Likely pairs that connect the same lines as all of them, at most one for each line."""
+        group = np.arange(len(self.whole))
+        for a, b in self.pairs(FEW):
+            while len(a):
+                x, y = group[a], group[b]
+                apart = x != y
+                a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+                moved, first = np.unique(np.maximum(x, y), return_index=True)
+                yield a[first], b[first]
+                onto = np.arange(len(group))
+                onto[moved] = np.minimum(x, y)[first]
+                while (onto[onto] != onto).any():
+                    onto = onto[onto]
+                group = onto[group]
+        for i in np.flatnonzero(self.sizes > FEW):
+            yield from self.crowd(self.starts[i], self.sizes[i])
+
+
+def _likely_links(lines: DataFrame, every: bool) -> DataFrame:
+    """``a, b`` of lines under a common key that may be alike and are in different groups: every
+    such pair, or as many as connect the lines. ``lines`` has ``whole, group`` and the traits."""
+
+    def links(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        keyed = KeyedLines(rows)
+        for a, b in keyed.pairs() if every else keyed.connecting():
+            yield pa.record_batch([pa.array(keyed.whole[a]), pa.array(keyed.whole[b])], ["a", "b"])
 
-    Both sides keep their column names, so that a table joined with itself is shuffled
-    once. Spark takes a line's exploded keys for one row, hence the hint: they are too
-    many to broadcast."""
-    near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= FAR_BITS
-    pairs = first.alias("a").hint("merge").join(others.alias("b"), (F.col("a.key") == F.col("b.key")) & near)
-    return pairs.select("a.key", F.col("a.whole").alias("a"), F.col("b.whole").alias("b"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n, enough = [], 0, BLOCK_LINES
+        for batch in batches:
+            held.append(batch)
+            n += len(batch)
+            if n >= enough:
+                rows = pa.Table.from_batches(held)
+                keys = rows["key"].to_numpy()
+                last = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
+                if last:
+                    yield from links(rows.slice(0, last))
+                held, n = rows.slice(last).to_batches(), n - last
+                enough = max(BLOCK_LINES, 2 * n)
+        if n:
+            yield from links(pa.Table.from_batches(held))
+
+    ship_package(lines.sparkSession)
+    keyed = lines.select(F.explode(_keys()).alias("key"), "whole", "group", *TRAITS)
+    found = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
+    return _written(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _words(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -157,60 +254,32 @@ def _words(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return _written(found.groupBy("whole").agg(F.first("words").alias("words")))
 
 
-def _alike(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """The distinct pairs ``a, b`` whose edit similarity is high enough, by ``whole, words``."""
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _alike(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose edit similarity is high enough."""
+    words = _words(lines, pairs.select("a").union(pairs.select("b")))
     compared = pairs.join(words.toDF("a", "words"), "a").join(words.toDF("b", "other"), "b")
     limit = f"cast(greatest(length(words), length(other)) * {1 - SIMILARITY:.3f} as int)"
     fits = f"abs(length(words) - length(other)) <= {limit} and levenshtein(words, other, {limit}) >= 0"
     return _written(compared.where(fits).select("a", "b"))
 
 
-def _linking(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """Pairs that are alike and connect the same lines as all that are. Each line is first
-    compared with its least partner, and then only with lines outside its group."""
-    links = _alike(pairs.groupBy("b").agg(F.min("a").alias("a")), words)
-    groups = connected_groups(links)
-    for end in ("a", "b"):
-        pairs = pairs.join(groups.toDF(end, f"{end}_group"), end, "left")
-    apart = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
-    return links.union(_alike(pairs.where(apart), words))
-
-
 def similar_lines(known: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links ``a, b`` between distinct lines, given as ``whole, fingerprint``, that connect
+    """Links ``a, b`` between distinct lines, given as ``whole`` and their traits, that connect
     the same lines as all links between them do. ``lines`` has their ``words``, which are
     read for lines that are compared with others."""
-    known = known.where("fingerprint is not null").select("whole", "fingerprint")
-    keyed = known.select(F.explode(_keys()).alias("key"), "whole", "fingerprint")
-    sample = keyed.where(F.pmod("whole", F.lit(SAMPLE)) == 0)
-    crowds = _written(sample.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > FEW // SAMPLE).select("key"))
-    few = keyed.join(crowds, "key", "left_anti")
-    near = _written(_close(few, few).where("a < b").select("a", "b").distinct())
-    rest = keyed.join(crowds, "key").select("*", F.lit(False).alias("matched"), F.lit(1).cast("long").alias("share"))
-    rest = _written(rest)
-    links = _linking(near, _words(lines, near.select("a").union(near.select("b"))))
-    crowded = _words(lines, rest.select("whole"))
-    while not rest.isEmpty():
-        sizes = rest.groupBy("key").agg(
-            F.count("*").alias("size"), F.count_if("matched").alias("found"), F.min("whole").alias("least")
-        )
-        # The lines compared with all unmatched ones now: all of few, some of those matched
-        # since a group began, more each time, or else the first line of a new group.
-        some = F.col("matched") & (F.pmod(F.xxhash64("whole", "key"), "found") < F.col("share"))
-        now = (F.col("size") <= FEW) | F.when(F.col("found") > 0, some).otherwise(F.col("whole") == F.col("least"))
-        share = F.when(F.col("found") > 0, F.col("share") * 16).otherwise(1)
-        rest = rest.join(sizes, "key").select("key", "whole", "fingerprint", "matched", now.alias("now"), share.alias("share"))
-        rest = _written(rest)
-        pairs = _written(_close(rest.where("now"), rest.where("not matched")).where("a != b"))
-        found = _alike(pairs, _words(crowded, pairs.select("a").union(pairs.select("b"))))
-        links = links.union(found)
-        both = found.union(found.select("b", "a"))
-        reached = pairs.join(both, ["a", "b"]).select("key", F.col("b").alias("whole"), F.lit(True).alias("hit")).distinct()
-        rest = rest.where("not now").join(reached, ["key", "whole"], "left")
-        rest = rest.select("key", "whole", "fingerprint", F.expr("matched or hit is not null").alias("matched"), "share")
-        rest = _written(rest.join(rest.where("not matched").select("key").distinct(), "key", "left_semi"))
-    return links
+    known = known.where("fingerprint is not null").select("whole", *TRAITS)
+    likely = _likely_links(known.withColumn("group", F.col("whole")), every=False)
+    links = _alike(likely, lines)
+    if likely.join(links, ["a", "b"], "left_anti").isEmpty():
+        return links
+    # Around a link that turned out wrong, lines of different groups may have others.
+    areas = connected_groups(likely).toDF("whole", "area")
+    grouped = areas.join(connected_groups(links).toDF("whole", "group"), "whole", "left")
+    grouped = _written(grouped.withColumn("group", F.coalesce("group", "whole")))
+    torn = grouped.groupBy("area").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    torn = grouped.join(torn.where("least != most").select("area"), "area", "left_semi").drop("area")
+    others = _likely_links(known.join(torn, "whole"), every=True).join(likely, ["a", "b"], "left_anti")
+    return links.union(_alike(others, lines))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -220,7 +289,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     docs = docs.where("doc is not null and text is not null")
     lines = _written(_lines(docs))
     known = lines.groupBy("whole").agg(
-        F.first("fingerprint").alias("fingerprint"),
+        *(F.first(trait).alias(trait) for trait in TRAITS),
         F.min(F.struct("doc", "line")).alias("place"),
         F.count("*").alias("copies"),
     )

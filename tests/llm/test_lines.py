@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from cardrisk.llm import lines
 
@@ -102,6 +103,25 @@ def test_thousands_of_near_copies_leave_one(spark):
     assert [r.text for r in cleaned(spark, texts).values() if r.text] == texts[:1]
 
 
+@pytest.mark.parametrize("few", [1, 512])
+def test_a_key_gives_at_most_one_link_a_line(monkeypatch, few):
+    monkeypatch.setattr(lines, "FEW", few)
+    _, _, whole, prints, _, _, parity = lines.line_prints(pa.array(edited_lines(seed=5)))
+    columns = {"key": np.zeros(len(whole), int), "whole": whole, "group": whole}
+    columns |= dict(zip(lines.TRAITS, [prints, *parity, np.full(len(whole), 40)], strict=True))
+    keyed = lines.KeyedLines(pa.table(columns))
+
+    def groups(links):
+        group = np.arange(len(whole))
+        for a, b in links:
+            group[group == group[b]] = group[a]
+        return len(set(group.tolist()))
+
+    links, every = ([tuple(x) for part in parts for x in zip(*part, strict=True)] for parts in (keyed.connecting(), keyed.pairs()))
+    assert len(links) < len(whole) < len(every)
+    assert groups(links) == groups(every)
+
+
 def test_lines_of_the_same_words_in_another_order_stay(spark):
     text = "one two three four five six seven eight nine ten"
     other = " ".join(reversed(text.split()))
