@@ -1,4 +1,6 @@
+import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import Vectors
 
 from cardrisk.operators import balancing, encoding
@@ -107,6 +109,27 @@ def test_as_many_centres_as_minority_rows_beyond_a_thousand(spark):
     assert 1050 <= sizes[0] <= 1100
 
 
+def test_clustering_in_cells_is_about_as_close_as_over_all_rows(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [
+        (i, Vectors.sparse(53, [int(rng.integers(50)), 50, 51, 52], [1.0, *(float(x) for x in rng.lognormal(3, 1, 3))]))
+        for i in range(6000)
+    ]
+    table = spark.createDataFrame(rows, ["id", "features"])
+    whole = KMeans(k=240, maxIter=30, seed=42).fit(table).summary.trainingCost
+    monkeypatch.setattr(balancing, "CELL_ROWS", 1500)
+    centres = balancing.kmeans_centres(table, 240, row_id="id").collect()
+    assert 230 <= len(centres) <= 240 and len({c.cluster for c in centres}) == len(centres)
+    assert sum(c.members for c in centres) == 6000
+    assert sum(c.error for c in centres) < 1.1 * whole
+    vectors = {i: v.toArray() for i, v in rows}
+    for c in centres:
+        centre = np.zeros(c.width)
+        centre[c.slots] = c["values"]
+        distance = ((vectors[c.nearest] - centre) ** 2).sum()
+        assert distance <= c.error / c.members + 1e-6
+
+
 def test_balanced_classes_stay_as_they_are(spark):
     rows = vectors(spark, 50, 50)
     balanced = balancing.centroid_balanced(rows, balancing.imbalance_decision(rows).first())
