@@ -162,9 +162,11 @@ class KeyedLines:
         self.sizes = np.diff(self.starts, append=len(keys))
 
     def likely(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether lines are close by fingerprint and may be alike by the parity of their words."""
+        """Whether lines are close by fingerprint and may be alike by the parity of their words.
+        A line needs at least one edit for each word that only it has."""
         edits = (np.maximum(self.length[a], self.length[b]) * round(1 - SIMILARITY, 3)).astype(np.int64)
-        odd = sum(np.bitwise_count(p[a] ^ p[b]).astype(np.int64) for p in self.parity)
+        odd = np.abs(self.length[a] - self.length[b]).astype(np.int64)
+        odd += sum(np.bitwise_count(p[a] ^ p[b]) for p in self.parity)
         far = np.bitwise_count(self.prints[a] ^ self.prints[b]) > FAR_BITS
         return ~far & (odd <= 2 * edits) & (self.group[a] != self.group[b])
 
