@@ -77,25 +77,18 @@ class Tree:
         self.open = [child for child in children if min(self.counts[child]) > 0]
 
     def nodes_of(self, slots: np.ndarray, bins: np.ndarray, width: int, depth: int) -> np.ndarray:
-        """The node that each row has reached."""
+        """The node that each row has reached. The rows are the columns of ``slots`` and ``bins``."""
         feature, bin_, left = np.array(self.feature), np.array(self.bin), np.array(self.left)
-        at, first = np.zeros(len(slots), dtype=np.int64), width - bins.shape[1]
+        at, first = np.zeros(bins.shape[1], dtype=np.int64), width - len(bins)
         for _ in range(depth):
             tested = feature[at]
-            filled = (slots == tested[:, None]).any(axis=1)
-            value = bins[np.arange(len(at)), np.clip(tested - first, 0, None)]
+            filled = (slots == tested).any(axis=0)
+            value = bins[np.clip(tested - first, 0, None), np.arange(len(at))]
             right = np.where(tested >= first, value > bin_[at], filled)
             at = np.where(tested >= 0, left[at] + right, at)
         return at
 
 
-def _per_class(cells: np.ndarray, times: np.ndarray, fraud: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct cells with their drawn genuine and fraudulent rows."""
-    found, at = np.unique(cells, return_inverse=True)
-    n0, n1 = (np.bincount(at, times * of, len(found)).astype(np.int64) for of in (~fraud, fraud))
-    return found, n0, n1
-
-
 def _columns(tree: int, node, feature, bin_, n0, n1) -> list[np.ndarray]:
     return [np.broadcast_to(values, len(n0)) for values in (tree, node, feature, bin_, n0, n1)]
 
@@ -110,33 +103,41 @@ def _count_block(
 ) -> Iterator[list[np.ndarray]]:
     """Drawn rows per class on one side of each split offered to the nodes of the last level:
     those that fill a slot, or those up to a limit. Without ``depth``, those of each tree."""
-    x, slots = rows.filter(regex="^x").to_numpy(), rows.filter(regex="^s").to_numpy()
-    bins = np.stack([np.searchsorted(limit, x[:, j]) for j, limit in enumerate(limits)], axis=1)
-    all_fraud, key, first = rows["fraud"].to_numpy(), rows["key"].to_numpy(), width - len(limits)
+    x, slots = (np.ascontiguousarray(rows.filter(regex=names).to_numpy().T) for names in ("^x", "^s"))
+    bins = np.stack([np.searchsorted(limit, values) for limit, values in zip(limits, x)])
+    fraud, key, first = rows["fraud"].to_numpy(), rows["key"].to_numpy(), width - len(limits)
+    # the values of a column, renumbered, give small tables of counts
+    filled = [np.unique(column, return_inverse=True) for column in slots]
     for number, tree in enumerate(trees):
         times = np.searchsorted(DRAWN_AT_MOST, _mixed(key, seed + number), side="right")
         if depth is None:
-            yield _columns(number, 0, -1, 0, [(times * ~all_fraud).sum()], [(times * all_fraud).sum()])
+            yield _columns(number, 0, -1, 0, [(times * ~fraud).sum()], [(times * fraud).sum()])
             continue
-        nodes = tree.nodes_of(slots, bins, width, depth)
-        drawn = (times > 0) & np.isin(nodes, tree.open)
-        at, fraud, times = nodes[drawn], all_fraud[drawn], times[drawn]
-
-        def offered(node: np.ndarray, feature) -> np.ndarray:
-            return _mixed(node * width + feature, seed + len(trees) + number) < OFFERED
-
-        for column in slots[drawn].T:
-            chosen = (column >= 0) & offered(at, column)
-            cells, n0, n1 = _per_class(at[chosen] * width + column[chosen], times[chosen], fraud[chosen])
-            yield _columns(number, cells // width, cells % width, 0, n0, n1)
+        if not tree.open:
+            continue
+        open_, drawn = np.array(tree.open), np.flatnonzero(times)
+        place = np.full(len(tree.counts), -1)
+        place[open_] = np.arange(len(open_))
+        at = place[tree.nodes_of(slots[:, drawn], bins[:, drawn], width, depth)]
+        drawn, at = drawn[at >= 0], at[at >= 0]
+
+        def counts(codes: np.ndarray, size: int) -> np.ndarray:
+            """Drawn rows by open node, code and class."""
+            cells = (at * size + codes[drawn]) * 2 + fraud[drawn]
+            return np.bincount(cells, times[drawn], len(open_) * size * 2).astype(np.int64).reshape(-1, size, 2)
+
+        def offered(n: np.ndarray, features: np.ndarray, is_slot: bool) -> list[np.ndarray]:
+            node, code = np.nonzero(n.any(axis=2))
+            feature = features[code]
+            chosen = (feature >= 0) & (_mixed(open_[node] * width + feature, seed + len(trees) + number) < OFFERED)
+            node, code = node[chosen], code[chosen]
+            return _columns(number, open_[node], feature[chosen], 0 if is_slot else code, *n[node, code].T)
+
+        for values, codes in filled:
+            yield offered(counts(codes, len(values)), values, is_slot=True)
         for j, limit in enumerate(limits):
-            for node in tree.open:
-                if offered(np.array([node]), first + j)[0] and (here := at == node).any():
-                    n0, n1 = (
-                        np.bincount(bins[drawn, j][here], times[here] * of[here], len(limit) + 1).cumsum().astype(np.int64)
-                        for of in (~fraud, fraud)
-                    )
-                    yield _columns(number, node, first + j, np.arange(len(limit)), n0[:-1], n1[:-1])
+            up_to = counts(bins[j], len(limit) + 1).cumsum(axis=1)[:, :-1]
+            yield offered(up_to, np.full(len(limit), first + j), is_slot=False)
 
 
 def _sums(rows: DataFrame, *settings) -> DataFrame:
@@ -155,6 +156,23 @@ def _sums(rows: DataFrame, *settings) -> DataFrame:
     return rows.mapInPandas(count, CELLS).groupBy("tree", "node", "feature", "bin").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
 
 
+def _limits(some: DataFrame, numeric: int, bins: int) -> list[np.ndarray]:
+    """For each numeric feature the distinct limits that cut its values into ``bins`` equal shares."""
+
+    def cut(values: pd.DataFrame) -> pd.DataFrame:
+        x = np.sort(values["x"].to_numpy())
+        place = (len(x) - 1) * (np.arange(bins - 1) / (bins - 1))
+        below, above = np.floor(place), np.ceil(place)
+        low, high = x[below.astype(int)], x[above.astype(int)]
+        limits = np.where(low == high, low, (above - place) * low + (place - below) * high)
+        return pd.DataFrame({"feature": values["feature"].iloc[0], "limit": np.unique(limits)})
+
+    stacked = some.select(F.posexplode(F.array(*(f"x{j}" for j in range(numeric)))).alias("feature", "x")).where("x is not null")
+    found = stacked.groupBy("feature").applyInPandas(cut, "feature int, limit double").toPandas()
+    limits = [np.sort(found["limit"][found["feature"] == j].to_numpy()) for j in range(numeric)]
+    return [limit if len(limit) else np.array([0.0]) for limit in limits]
+
+
 def _impurity(w0: Column, w1: Column) -> Column:
     """Gini impurity times the weight of the rows."""
     return 2 * w0 * w1 / (w0 + w1)
@@ -217,7 +235,8 @@ def fit_forest(
     columns += [F.col(name).cast("double").alias(f"x{i}") for i, name in enumerate(numeric)]
     fraud = F.col("is_fraud") == 1
     rows = rows.select(*columns, fraud.alias("fraud"), weight.alias("weight"), F.xxhash64("trans_num", *columns).alias("key"))
-    rows = rows.repartition(fit_tasks, "key").persist(StorageLevel.MEMORY_AND_DISK)
+    # with the rows of a card together, few counts per card leave a task
+    rows = rows.repartitionByRange(fit_tasks, rows.columns[0], "key").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n0, n1, *weights = rows.agg(
             F.count_if(~F.col("fraud")), F.count_if("fraud"),
@@ -227,9 +246,7 @@ def fit_forest(
         bins, seed, size = estimator.getMaxBins(), estimator.getSeed(), estimator.getNumTrees()
         # limits at equal shares of about as many rows as MLlib takes for them
         some = rows.where(F.pmod("key", F.lit(1 << 30)) < (1 << 30) * min(1.0, bins * bins / max(n0 + n1, 1)))
-        shares = F.array(*(F.lit(i / (bins - 1)) for i in range(bins - 1)))
-        found = some.agg(*(F.percentile(f"x{j}", shares) for j in range(len(numeric)))).first()
-        limits = [np.unique(np.array(values or [0.0])) for values in found]
+        limits = _limits(some, len(numeric), bins)
         rows = rows.drop("weight")
         trees = [Tree(0, 0) for _ in range(size)]
         for root in _sums(rows, trees, limits, width, None, seed).collect():

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cardrisk.operators import training
+from cardrisk.operators import sparse_forest, training
 from cardrisk.operators.reasons import forest_nodes, fraud_share
 
 CARDS = 60_000
@@ -40,3 +40,19 @@ def test_a_forest_depends_on_the_rows_alone(spark):
                 left, right = nodes[node.leftChild], nodes[node.rightChild]
                 assert left.rawCount + right.rawCount == node.rawCount and min(left.rawCount, right.rawCount) > 0
                 assert fraud_share(left) != fraud_share(right)
+
+
+def test_the_rows_of_a_card_are_counted_together(spark, monkeypatch):
+    parts = []
+
+    def sums(rows, *settings, count=sparse_forest._sums):
+        if not parts:
+            places = rows.select("s0", F.spark_partition_id().alias("part")).distinct()
+            parts.extend(row["count"] for row in places.groupBy("s0").count().collect())
+        return count(rows, *settings)
+
+    monkeypatch.setattr(sparse_forest, "_sums", sums)
+    rows = transactions(spark).limit(3000)
+    training.fit_model(rows.withColumn("cardNum", F.substring("trans_num", -2, 2)))
+    # a card may lie on the border of two tasks
+    assert sum(parts) < len(parts) + training.FIT_TASKS
