@@ -48,7 +48,9 @@ class WordMerger:
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
-        model, self.tokenizer = parts["model"], Tokenizer.from_str(definition)
+        # of the tokenizer only what prepares a text is needed, without a second vocabulary
+        model, plain = parts["model"], {"type": "BPE", "vocab": {}, "merges": []}
+        self.tokenizer = Tokenizer.from_str(json.dumps(parts | {"model": plain, "added_tokens": [], "post_processor": None}))
         vocabulary, end = model["vocab"], model["end_of_word_suffix"]
         self.size = max(vocabulary.values()) + 1
         rules = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]

@@ -81,3 +81,9 @@ def test_digests_cover_every_document(spark, small, tokenizer):
         ids = tokenizer.encode(doc.text or "", add_special_tokens=False).ids
         digest = hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert (found[doc.doc_id].n_tokens, found[doc.doc_id].ids_sha256) == (len(ids), digest)
+
+
+def test_workers_hold_the_vocabulary_once():
+    with open(queries.tokenizer_file(), encoding="utf-8") as file:
+        merger = bpe.WordMerger(file.read())
+    assert merger.tokenizer.get_vocab_size() == 0
