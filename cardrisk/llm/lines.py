@@ -7,7 +7,7 @@ blocks, as all do that differ in at most ``BLOCKS - 2`` bits, and differ in at m
 ``FAR_BITS`` bits overall, and if their edit similarity is at least ``SIMILARITY``, which
 counts inserted, deleted and replaced words. Of every connected group one occurrence stays.
 
-Under a pair of blocks only as many of the likely links are taken as connect the lines, so
+Under two blocks only as many of the likely links are taken as connect the lines, so
 a large group of near copies gives one link a line. Likely are those whose words may be
 alike by the parity of their counts, since one edit changes at most two parities. Where such
 a link turns out wrong, all others around it are tried, so no link is lost.
@@ -20,7 +20,7 @@ without id are left as they are.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +34,11 @@ from cardrisk.llm.grams import SPREAD, distinct
 from cardrisk.llm.words import slices, word_table
 from cardrisk.session import fresh_dir, ship_package
 
-#: Six blocks give fifteen keys of about 21 bits, which suits up to some 10^8 distinct
-#: lines; for more, keys of three blocks out of seven or eight share fewer unlike lines.
+#: Any two of six blocks have about 21 bits, which suits up to some 10^8 distinct lines.
 BLOCKS = 6
-KEY_BLOCKS = 2
+EDGES = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
+#: A key has the number of its block above this many bits.
+KEY_BITS = 32
 FAR_BITS = 12
 #: Lines under one key that are all compared with each other.
 FEW = 512
@@ -137,19 +138,27 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _keys() -> Column:
-    """Every choice of ``KEY_BLOCKS`` blocks: its number and then the bits of the blocks."""
-    edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
+    """Each block but the last: its number and then its bits. Lines that agree in two blocks
+    meet under the first of them, so a line is sent five times and not once for each two."""
     keys = []
-    for number, blocks in enumerate(combinations(range(BLOCKS), KEY_BLOCKS)):
-        key = F.lit(number).cast("long")
-        for i in blocks:
-            width = edges[i + 1] - edges[i]
-            bits = F.shiftrightunsigned("fingerprint", edges[i]).bitwiseAND((1 << width) - 1)
-            key = F.shiftleft(key, width).bitwiseOR(bits)
-        keys.append(key)
+    for i, (start, end) in enumerate(pairwise(EDGES[:-1])):
+        bits = F.shiftrightunsigned("fingerprint", start).bitwiseAND((1 << (end - start)) - 1)
+        keys.append(bits.bitwiseOR(F.lit(i << KEY_BITS)))
     return F.array(*keys)
 
 
+def _in_two_blocks(rows: pa.Table) -> Iterator[pa.Table]:
+    """For each later block, the lines in the order of their key and that block as the new key."""
+    keys, prints = rows["key"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
+    for block in range(1, BLOCKS):
+        at, width = np.flatnonzero(keys >> KEY_BITS < block), EDGES[block + 1] - EDGES[block]
+        bits = prints[at] >> np.uint64(EDGES[block]) & np.uint64((1 << width) - 1)
+        both = keys[at] << width | bits.astype(np.int64)
+        order = np.argsort(both)
+        if len(at):
+            yield rows.drop_columns("key").take(pa.array(at[order])).append_column("key", pa.array(both[order]))
+
+
 class KeyedLines:
     """Lines in the order of their keys. Lines of one key and different groups are compared."""
 
@@ -224,9 +233,9 @@ def _likely_links(lines: DataFrame, every: bool) -> DataFrame:
     such pair, or as many as connect the lines. ``lines`` has ``whole, group`` and the traits."""
 
     def links(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        keyed = KeyedLines(rows)
-        for a, b in keyed.pairs() if every else keyed.connecting():
-            yield pa.record_batch([pa.array(keyed.whole[a]), pa.array(keyed.whole[b])], ["a", "b"])
+        for keyed in map(KeyedLines, _in_two_blocks(rows)):
+            for a, b in keyed.pairs() if every else keyed.connecting():
+                yield pa.record_batch([pa.array(keyed.whole[a]), pa.array(keyed.whole[b])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n, enough = [], 0, BLOCK_LINES
