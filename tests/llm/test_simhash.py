@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 import xxhash
 
-from cardrisk.llm import simhash
+from cardrisk.llm import graph, simhash
 from cardrisk.llm.graph import connected_groups
 
 
@@ -24,7 +24,9 @@ def smallest_reachable(nodes, links):
     return group
 
 
-def test_groups_of_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("task_links", [50, 1_000_000])
+def test_groups_of_chains_stars_and_cycles(spark, monkeypatch, task_links):
+    monkeypatch.setattr(graph, "TASK_LINKS", task_links)
     rng = random.Random(1)
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 300)]
     links += [(1, 2), (2, 3), (3, 1), (5, 5), (2, 1)]
